@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from castlens import schema as S
@@ -246,7 +246,7 @@ def analyze_feature(spark: SparkSession, tables_dir: str) -> DataFrame:
                 ["n", "q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers"]),
         "violin": (D.violin_stats(long, by, 100).withColumnRenamed("point", "idx"), ["x", "density", "q1", "median", "q3"]),
         "ecdf": (D.ecdf(long, by).withColumn("idx", F.dense_rank().over(
-            __import__("pyspark.sql", fromlist=["Window"]).Window.partitionBy(*by).orderBy("value")) - 1),
+            Window.partitionBy(*by).orderBy("value")) - 1),
                  ["value", "n_le", "share"]),
         "decile": (binning.rate_by_quantile(long, "value", S.LABEL, by=["feature"], q=10)
                    .withColumn(S.LABEL, F.lit(None).cast("int")).withColumnRenamed("bin", "idx"),
