@@ -56,10 +56,16 @@ def _paths(state_dir: str) -> dict[str, str]:
 
 def _apply_batch(paths: dict[str, str]):
     def apply(batch: DataFrame, batch_id: int) -> None:
-        good, bad = feed.parse_feed(batch)
-        latest = feed.latest_versions(good)
-        latest.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("append").parquet(paths["versions"])
-        bad.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("append").parquet(paths["quarantine"])
+        # Checked once and kept for both writes; a lost cached block is
+        # recomputed from the micro-batch's own input.
+        checked = feed.check_lines(feed.feed_data_lines(batch), feed.FEED_COLUMNS).persist()
+        try:
+            good, bad = feed.split_checked(checked, feed.FEED_COLUMNS)
+            latest = feed.latest_versions(good)
+            latest.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("append").parquet(paths["versions"])
+            bad.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("append").parquet(paths["quarantine"])
+        finally:
+            checked.unpersist()
 
     return apply
 
