@@ -302,12 +302,19 @@ def prepared_shots(df: DataFrame) -> DataFrame:
 
     Drops mostly-empty rows and trial shots (before filling, so trial shots
     never anchor an interpolation), fills melt temperature per mold and drops
-    the columns training does not use.
+    the columns training does not use. The ordered scans run on the three
+    columns they need, checkpointed once to the session's checkpoint folder:
+    the sparse-row rule reads every column, and without the checkpoint each
+    scan branch would rebuild the full-width table. The filled value is
+    joined back on the unique id, so the wide rows are shuffled once.
     """
     kept = cleaning.drop_sparse_rows(df, 16, S.SHOT_COLUMNS)
     kept = cleaning.exclude_value(kept, S.TRIAL, S.TRIAL_MARK)
-    filled = imputation.fill_gaps(kept, "molten_temp", [S.MOLD], [S.KEY], _id_blocks(), "molten_temp_filled")
-    return filled.select(*PREPARED_COLUMNS)
+    narrow = kept.select(S.KEY, S.MOLD, "molten_temp").checkpoint(eager=True)
+    filled = imputation.fill_gaps(narrow, "molten_temp", [S.MOLD], [S.KEY], _id_blocks(), "molten_temp_filled")
+    filled = filled.select(F.col(S.KEY).alias("__key"), "molten_temp_filled")
+    joined = kept.join(filled, kept[S.KEY].eqNullSafe(filled["__key"]), "left")
+    return joined.select(*PREPARED_COLUMNS)
 
 
 def write_prepared_shots(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
