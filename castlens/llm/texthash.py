@@ -50,7 +50,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 _powers: dict[str, np.ndarray] = {}
 
 
-def _power_table(n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_table(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first n + 1 powers of the base and of its inverse, modulo 2**64."""
     if "up" not in _powers or len(_powers["up"]) <= n:
         size = max(n, SLICE_BYTES) + 1
@@ -66,7 +66,7 @@ def _power_table(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Hash of data[start:end] for each span."""
-    up, down = _power_table(len(data))
+    up, down = power_table(len(data))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(values[data] * up[: len(data)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * down[starts])
