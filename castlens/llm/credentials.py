@@ -101,7 +101,9 @@ def document_credentials(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     found = find_credentials(read_table(spark, tables_dir, "documents"))
     base = F.filter("found", lambda m: m["rank"] < len(BASE_KINDS))
-    counts = [F.size(F.filter("found", lambda m, r=rank: m["rank"] == r)).cast("long").alias(f"n_{kind}") for rank, (kind, *_) in enumerate(BASE_KINDS)]
+    ranks = F.transform("found", lambda m: m["rank"])
+    counts = [F.size(F.array_remove(ranks, rank)) for rank in range(len(BASE_KINDS))]
+    counts = [(F.size("found") - others).cast("long").alias(f"n_{kind}") for others, (kind, *_) in zip(counts, BASE_KINDS)]
     return found.select(
         "doc_id", *counts, F.sha2(spans_text(base), 256).alias("base_sha256"), spans_text(F.col("found")).alias("spans"), F.size("live").cast("long").alias("n_live")
     )
