@@ -123,7 +123,7 @@ def _repeated_lines(own: np.ndarray, repeats: list[dict]) -> dict[int, np.ndarra
     return found
 
 
-def _delete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _delete(batches: Iterator[pa.RecordBatch], most_copied: float) -> Iterator[pa.RecordBatch]:
     """Delete the repeated lines of each text that has some; the others pass as they are."""
     for batch in batches:
         rest, texts, repeats = batch.columns
@@ -136,8 +136,10 @@ def _delete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             by_source = _repeated_lines(lines.hashes.view(np.int64), known)
             sizes = {r["text"]: r["n_words"] for r in known}
             gone = np.logical_or.reduce(list(by_source.values()))
+            copied[row] = max((words[mask].sum() / max(words.sum(), sizes[text]) for text, mask in by_source.items() if text), default=0)
+            if copied[row] > most_copied:
+                gone[:] = False
             removed[row] = words[gone].sum()
-            copied[row] = max(words[mask].sum() / max(words.sum(), sizes[text]) for text, mask in by_source.items())
             edges = np.concatenate([[0], lines.starts[1:], [len(data)]])
             shorter.append(data[np.repeat(~gone, np.diff(edges))].tobytes().decode())
         if len(rows):
@@ -153,6 +155,7 @@ def drop_repeated_lines(
     text_column: str = "text",
     noise_words: int = 20,
     sure_words: int = 40,
+    most_copied: float = 1.0,
 ) -> DataFrame:
     """Delete runs of lines that already stand in a text with a smaller id, or earlier in the same text.
 
@@ -164,6 +167,9 @@ def drop_repeated_lines(
     * ``copied_share``: the largest share of this text and one earlier text that both have in
       common, from 0 to 1; a high value means a copy of a document, not one with a shared passage.
 
+    A text with a higher ``copied_share`` than ``most_copied`` stays whole, for a caller that
+    removes copies of documents by other means.
+
     Columns of ``docs`` with these two names are replaced. Null, empty and blank texts stay as they
     are; so does a row without an id, which is no source for others either. Equal rows are one text
     and get the same result. A text that is repeated as a whole becomes empty.
@@ -197,17 +203,19 @@ def drop_repeated_lines(
     low = F.greatest(F.lit(0), F.col("shift"), (F.col("chunk") - 1) * _CHUNK)
     high = F.least("n_lines", (F.col("chunk") + 2) * _CHUNK)
     sources = marked.select(F.col("id").alias("from_id"), F.col("version").alias("from_version"), "n_words", "lines").dropDuplicates(["from_id", "from_version"])
+    own = (F.col("from_id") == F.col("id")) & (F.col("from_version") == F.col("version"))
+    source_name = F.when(own, F.lit(0)).otherwise(F.xxhash64("from_id", "from_version"))
     repeats = (
         later.join(sources, ["from_id", "from_version"])
         .withColumn("low", low)
         .withColumn("source", F.slice("lines", F.col("low") - F.col("shift") + 1, high - F.col("low")))
         .groupBy("id", "version")
-        .agg(F.collect_list(F.struct(F.xxhash64("from_id", "from_version").alias("text"), "n_words", "low", "places", "source")).alias("repeats"))
+        .agg(F.collect_list(F.struct(source_name.alias("text"), "n_words", "low", "places", "source")).alias("repeats"))
     )
     rest = F.struct(*[F.col(c) for c in names if c != text_column] or [F.lit(0).alias("none")]).alias("rest")
     joined = docs.select(key, version, rest, body).join(repeats, ["id", "version"], "left").select("rest", "text", "repeats")
     schema = joined.drop("repeats").schema.add("removed_words", "long").add("copied_share", "double")
-    return joined.mapInArrow(_delete, schema).select(
+    return joined.mapInArrow(lambda batches: _delete(batches, most_copied), schema).select(
         *[F.col("text").alias(c) if c == text_column else F.col("rest").getField(c).alias(c) for c in names], "removed_words", "copied_share"
     )
 
