@@ -7,7 +7,8 @@ finds every such link or a path of such links, so the groups are exact:
 2. If two sets are similar enough, their first windows in any order shared by all texts have one
    in common. Only those first windows are shuffled. The order puts windows that many texts share
    last; a small table of fixed size tells them, and it affects speed only.
-3. Texts of fitting size that share such a window go to one search group.
+3. Texts of fitting size that share such a window go to one search group. Their first windows
+   tell how much two of them can have in common at most; texts that this rules out go no further.
 4. In each group a threshold search over inverted lists finds the texts that share enough windows
    with a query text. It counts over the short lists and probes the long ones by binary search,
    and texts already reached leave the index, so copies of one text are not compared pairwise.
@@ -69,6 +70,12 @@ def _node(windows: np.ndarray) -> int:
     return int(texthash.mix(np.array([windows.sum(dtype=np.uint64) + np.uint64(len(windows))])).view(np.int64)[0])
 
 
+def _ranked(windows: np.ndarray, level_of: np.ndarray) -> np.ndarray:
+    """Windows as numbers that sort rare ones before frequent ones, in one order for all texts."""
+    levels = level_of[_cells(windows)].astype(np.uint64)
+    return np.sort((levels << np.uint64(56)) | (windows >> np.uint64(8))).view(np.int64)
+
+
 def _signatures(levels, width: int, percent: int):
     """Per text: its set's name and size, and the windows it is looked up by.
 
@@ -76,7 +83,7 @@ def _signatures(levels, width: int, percent: int):
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        level_of, seen = levels.value, set()
+        level_of, seen, none = levels.value, set(), np.zeros(0, np.int64)
         for batch in batches:
             nodes, sizes, lookups = [], [], []
             for windows in texthash.shingle_sets(batch.column(1), width):
@@ -85,13 +92,13 @@ def _signatures(levels, width: int, percent: int):
                 nodes.append(node)
                 sizes.append(n)
                 if node in seen or not n:
-                    lookups.append(windows[:0])
+                    lookups.append(none)
                     continue
                 seen.add(node)
                 first = n - (percent * n + 99) // 100 + 1
-                lookups.append(windows[np.argsort(level_of[_cells(windows)], kind="stable")[:first]])
+                lookups.append(_ranked(windows, level_of)[:first])
             ends = np.cumsum([0, *map(len, lookups)]).astype(np.int32)
-            flat = np.concatenate([*lookups, np.zeros(0, np.uint64)]).view(np.int64)
+            flat = np.concatenate([*lookups, none])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.ListArray.from_arrays(ends, flat)],
                 ["id", "node", "n", "windows"],
@@ -128,6 +135,76 @@ def _chains(percent: int):
     return run
 
 
+def _by_group(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[tuple[tuple[int, ...], pa.Table]]:
+    """Runs of rows that agree in the first columns, across batches; null rows don't occur."""
+    group, parts = None, []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        columns = [batch.column(i).to_numpy() for i in range(keys)]
+        cuts = np.flatnonzero(np.logical_or.reduce([c[1:] != c[:-1] for c in columns])) + 1
+        for low, high in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):
+            here = tuple(int(c[low]) for c in columns)
+            if here != group and parts:
+                yield group, pa.Table.from_batches(parts)
+                parts = []
+            group = here
+            parts.append(batch.slice(low, high - low))
+    if parts:
+        yield group, pa.Table.from_batches(parts)
+
+
+def _possible(lookups: list[np.ndarray], sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Which texts can be similar to another one, judging by their first windows.
+
+    Up to the smaller of two texts' last lookup windows, all common windows are known. The rest of
+    either text bounds what else they can share.
+    """
+    ends = np.array([len(k) for k in lookups])
+    last = np.array([k[-1] for k in lookups])
+    flat, owner = np.concatenate(lookups), np.repeat(np.arange(len(lookups)), ends)
+    order = np.argsort(flat, kind="stable")
+    flat, owner = flat[order], owner[order]
+    possible = np.zeros(len(lookups), bool)
+    for query, own in enumerate(lookups):
+        if possible[query]:
+            continue
+        low, spans = np.searchsorted(flat, own), np.searchsorted(flat, own, "right")
+        spans -= low
+        shared = np.bincount(owner[np.repeat(low - np.cumsum(spans) + spans, spans) + np.arange(spans.sum())], minlength=len(lookups))
+        shared[query] = 0
+        others = np.flatnonzero(shared)
+        rest = sizes[query] - np.searchsorted(own, np.minimum(last[others], last[query]), "right")
+        other_rest = sizes[others] - np.where(last[others] <= last[query], ends[others], 0)
+        most = shared[others] + np.minimum(rest, other_rest)
+        fitting = others[(100 + percent) * most >= percent * (sizes[query] + sizes[others])]
+        possible[fitting] = True
+        possible[query] = len(fitting) > 0
+    return possible
+
+
+def _narrowed(percent: int):
+    """From rows sorted by group, keep the nodes that can be similar to another one of their group."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hubs, nodes = [], []
+        for (hub,), rows in _by_group(batches, 1):
+            names, at = np.unique(rows.column(1).to_numpy(), return_index=True)
+            if len(names) > 1:
+                windows = rows.column(3).combine_chunks()
+                bounds, flat = windows.offsets.to_numpy(), windows.values.to_numpy()
+                kept = names[_possible([flat[bounds[i] : bounds[i + 1]] for i in at], rows.column(2).to_numpy()[at], percent)]
+                hubs.append(np.full(len(kept), hub))
+                nodes.append(kept)
+            if len(nodes) >= 1000:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(hubs)), pa.array(np.concatenate(nodes))], ["hub", "node"])
+                hubs, nodes = [], []
+        if nodes:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(hubs)), pa.array(np.concatenate(nodes))], ["hub", "node"])
+
+    return run
+
+
 def _reachable(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """Group sets that a chain of similar ones connects; returns the group's first position for each.
 
@@ -192,36 +269,18 @@ def _reachable(sets: list[np.ndarray], percent: int) -> np.ndarray:
 def _search(width: int, percent: int):
     """Search each run of rows with the same group and block; returns every node with its root."""
 
-    def solve(group, nodes: list[int], texts: list[pa.Array]) -> pa.RecordBatch:
-        kept: dict[int, np.ndarray] = {}
-        for node, windows in zip(nodes, (w for t in texts for w in texthash.shingle_sets(t, width))):
-            if _node(windows) == node:  # not so for another text stored under the same id
-                kept[node] = windows
-        names = np.array(sorted(kept), np.int64)
-        root = names[_reachable([kept[n] for n in names.tolist()], percent)] if len(names) > 1 else names
-        hub, block = group
-        return pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(names), hub)), pa.array(np.full(len(names), block, np.int32)), pa.array(names), pa.array(root)],
-            ["hub", "block", "node", "root"],
-        )
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, nodes, texts = None, [], []
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            hub, block, node = (batch.column(i).to_numpy() for i in range(3))
-            cuts = np.flatnonzero((hub[1:] != hub[:-1]) | (block[1:] != block[:-1])) + 1
-            for low, high in zip([0, *cuts.tolist()], [*cuts.tolist(), len(hub)]):
-                here = int(hub[low]), int(block[low])
-                if here != group and nodes:
-                    yield solve(group, nodes, texts)
-                    nodes, texts = [], []
-                group = here
-                nodes += node[low:high].tolist()
-                texts.append(batch.column(3).slice(low, high - low))
-        if nodes:
-            yield solve(group, nodes, texts)
+        for (hub, block), rows in _by_group(batches, 2):
+            kept: dict[int, np.ndarray] = {}
+            for node, windows in zip(rows.column(2).to_pylist(), texthash.shingle_sets(rows.column(3), width)):
+                if _node(windows) == node:  # not so for another text stored under the same id
+                    kept[node] = windows
+            names = np.array(sorted(kept), np.int64)
+            root = names[_reachable([kept[n] for n in names.tolist()], percent)] if len(names) > 1 else names
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(names), hub)), pa.array(np.full(len(names), block, np.int32)), pa.array(names), pa.array(root)],
+                ["hub", "block", "node", "root"],
+            )
 
     return run
 
@@ -252,12 +311,18 @@ def similar_groups(
     named = signed.where("id IS NOT NULL AND n > 0")
     lookups = signed.where("n > 0").select(F.explode("windows").alias("window"), "n", "node")
     sorted_lookups = lookups.repartition("window").sortWithinPartitions("window", "n", "node")
-    pairs = sorted_lookups.mapInArrow(_chains(percent), "hub long, node long").distinct()
+    pairs = sorted_lookups.mapInArrow(_chains(percent), "hub long, node long").distinct().checkpoint()
     sizes = pairs.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
     members = pairs.join(sizes, "hub").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     hubs = sizes.select("hub", F.col("hub").alias("node"), "blocks", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
     members = members.select("hub", "node", "blocks", "block").union(hubs).checkpoint()
 
+    # In groups of one block, first windows rule most texts out before any text is sent.
+    carried = signed.where(F.size("windows") > 0).select("node", "n", "windows")
+    first_windows = members.where("blocks = 1").select("hub", "node").join(carried, "node").select("hub", "node", "n", "windows")
+    narrowed = first_windows.repartition("hub").sortWithinPartitions("hub").mapInArrow(_narrowed(percent), "hub long, node long")
+    members = narrowed.select("hub", "node", F.lit(1).alias("blocks"), F.lit(0).alias("block")).union(members.where("blocks > 1")).checkpoint()
+
     owners = named.groupBy("node").agg(F.min("id").alias("id"))
 
     def searched(groups: DataFrame) -> DataFrame:
