@@ -13,16 +13,16 @@ from pyspark.sql import functions as F
 
 from castlens import schema as S
 
-TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_timestamp(c: str | Column, fmt: str = TIMESTAMP_FORMAT) -> Column:
-    """Zone-less timestamp from text; unreadable text gives null."""
-    return F.try_to_timestamp(_col(c), F.lit(fmt)).cast("timestamp_ntz")
+def parse_timestamp(c: str | Column) -> Column:
+    """Zone-less timestamp from ``yyyy-MM-dd HH:mm:ss`` text, whatever the session's zone; else null."""
+    c = _col(c)
+    return F.when(c.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"), c.try_cast("timestamp_ntz"))
 
 
 def iso_date(c: str | Column) -> Column:
