@@ -14,6 +14,7 @@ import os
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,9 @@ VOCABULARY_FILE = "byte_bpe_50k.json"
 #: Longest piece, in characters, that is encoded at once.
 LEAF_CHARS = 128
 #: Distinct pieces that a task remembers before it starts anew.
-KNOWN_PIECES = 200_000
+KNOWN_PIECES = 400_000
+#: Short pieces that are encoded as one text.
+JOINED_PIECES = 1000
 
 #: A space or line feed after a character that is white space under no definition.
 _CUT = re.compile(r"(?<=[^\x00-\x20\x7f-\xa0\u1680\u180e\u2000-\u200f\u2028-\u202f\u205f-\u206f\u3000\ufeff])(?=[ \n])")
@@ -42,6 +45,10 @@ class PieceEncoder:
         special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         #: The tokenizer takes these strings out of a text before anything else.
         self.special = re.compile("(" + "|".join(special) + ")") if special else None
+        vocabulary_ids = self.tokenizer.get_vocab()
+        #: Bytes of each token: its name has one character for each.
+        self.token_bytes = np.zeros(max(vocabulary_ids.values()) + 1, np.int64)
+        self.token_bytes[list(vocabulary_ids.values())] = list(map(len, vocabulary_ids))
         self.known: dict[str, tuple[str, int, str]] = {}
 
     def _encode_all(self, texts: list[str]) -> list[list[int]]:
@@ -73,24 +80,41 @@ class PieceEncoder:
             size *= 2
         return self._encode_all([left + right])[0]
 
+    def _encode_joined(self, pieces: list[str]) -> tuple[list[list[int]], str]:
+        """Ids of pieces that may be cut from one text, by encoding that text; and the text decoded."""
+        ids = self._encode_all(["".join(pieces)])[0]
+        ends = np.searchsorted(np.cumsum(self.token_bytes[ids]), np.cumsum([len(p.encode()) for p in pieces])) + 1
+        return [ids[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())], self.tokenizer.decode(ids, skip_special_tokens=False)
+
     def learn(self, pieces: set[str]) -> None:
-        """Encode and decode the pieces that are not known yet."""
+        """Encode and decode the pieces that are not known yet, short ones many at a time."""
         if len(self.known) > KNOWN_PIECES:
             self.known.clear()
         new = [p for p in pieces if p not in self.known]
-        ids = self._ids_of(new)
-        for piece, own, text in zip(new, ids, self.tokenizer.decode_batch(ids, skip_special_tokens=False)):
+        short = [p for p in new if len(p) <= self.leaf_chars and p[0] in " \n" and p[-1].isprintable() and p[-1] != " "]
+        for start in range(0, len(short), JOINED_PIECES):
+            part = short[start : start + JOINED_PIECES]
+            ids, decoded = self._encode_joined(part)
+            if decoded == "".join(part):
+                self.known.update((p, (",".join(map(str, own)), len(own), p)) for p, own in zip(part, ids))
+        rest = [p for p in new if p not in self.known]
+        ids = self._ids_of(rest)
+        for piece, own, text in zip(rest, ids, self.tokenizer.decode_batch(ids, skip_special_tokens=False)):
             self.known[piece] = ",".join(map(str, own)), len(own), text
 
-    def encode(self, text: str) -> tuple[int, str, str]:
-        """Number of ids, the decimal ids joined by commas, and the text decoded from them."""
-        if not text:
-            return 0, "", ""
+    def _pieces(self, text: str) -> list[str]:
         parts = self.special.split(text) if self.special else [text]
-        pieces = [piece for part in parts if part for piece in _CUT.split(part)]
-        self.learn(set(pieces))
-        ids, counts, decoded = zip(*map(self.known.__getitem__, pieces))
-        return sum(counts), ",".join(ids), "".join(decoded)
+        return [piece for part in parts if part for piece in _CUT.split(part)]
+
+    def encode(self, texts: list[str]) -> list[tuple[int, str, str]]:
+        """For each text, the number of ids, the decimal ids joined by commas, and the text decoded from them."""
+        cut = [self._pieces(text) for text in texts]
+        self.learn(set().union(*cut))
+        out = []
+        for pieces in cut:
+            ids, counts, decoded = zip(*map(self.known.__getitem__, pieces)) if pieces else ((), (), ())
+            out.append((sum(counts), ",".join(ids), "".join(decoded)))
+        return out
 
 
 def encode_texts(docs: DataFrame, vocabulary_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -110,7 +134,7 @@ def encode_texts(docs: DataFrame, vocabulary_path: str, id_column: str = "doc_id
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                counts, ids, decoded = zip(*(encoder.encode(t.as_py() or "") for t in part.column(1)))
+                counts, ids, decoded = zip(*encoder.encode([t or "" for t in part.column(1).to_pylist()]))
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(counts, pa.int64()), pa.array(ids), pa.array(decoded)], ["id", "n", "ids", "decoded"])
 
     id_type = docs.schema[id_column].dataType.simpleString()

@@ -34,7 +34,7 @@ def test_pieces_give_the_ids_of_the_whole(path, leaf):
         encoder = PieceEncoder(file.read(), leaf)
     for text in odd_texts():
         ids = whole.encode(text, add_special_tokens=False).ids
-        assert encoder.encode(text) == (len(ids), ",".join(map(str, ids)), whole.decode(ids, skip_special_tokens=False)), text
+        assert encoder.encode([text])[0] == (len(ids), ",".join(map(str, ids)), whole.decode(ids, skip_special_tokens=False)), text
 
 
 def test_odd_rows(spark, path):
