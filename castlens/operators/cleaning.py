@@ -16,12 +16,6 @@ from castlens import schema as S
 from castlens.functions import n_present
 
 
-def select_columns(df: DataFrame, cols: Sequence[str], derived: Mapping[str, Column] | None = None) -> DataFrame:
-    """An ordered subset of columns, plus derived ones."""
-    out = df.select(*cols)
-    return out.withColumns(dict(derived)) if derived else out
-
-
 def drop_columns(df: DataFrame, cols: Sequence[str], missing_ok: bool = False) -> DataFrame:
     """Drop columns; unknown names raise unless ``missing_ok``."""
     unknown = [c for c in cols if c not in df.columns]
@@ -39,19 +33,6 @@ def select_by_type(df: DataFrame, kind: str) -> list[str]:
     raise ValueError("kind is 'numeric' or 'categorical'")
 
 
-def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Cast the named columns, keeping the column order."""
-    return df.withColumns({c: F.col(c).cast(t) for c, t in types.items()})
-
-
-def filter_equal(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
-    """Rows equal to every given value (an AND of equalities)."""
-    cond = F.lit(True)
-    for c, v in values.items():
-        cond = cond & (F.col(c) == F.lit(v))
-    return df.filter(cond)
-
-
 def range_condition(col: str, lower: float | None = None, upper: float | None = None) -> Column:
     """Strict one- or two-sided bounds; a null fails."""
     c = F.col(col)
@@ -71,11 +52,6 @@ def filter_range(df: DataFrame, bounds: Mapping[str, tuple[float | None, float |
     return df.filter(cond)
 
 
-def filter_in(df: DataFrame, col: str, values: Sequence[object]) -> DataFrame:
-    """Rows whose value is one of ``values``."""
-    return df.filter(F.col(col).isin(list(values)))
-
-
 def filter_missing(df: DataFrame, col: str, missing: bool = True) -> DataFrame:
     """Rows where ``col`` is (or is not) missing."""
     return df.filter(F.col(col).isNull() if missing else F.col(col).isNotNull())

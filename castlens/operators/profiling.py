@@ -203,8 +203,8 @@ def describe(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> Data
 
 
 def iqr_fences(freq: DataFrame, by: Sequence[str] = ("column",), k: float = 1.5) -> DataFrame:
-    """Tukey fences per group from a frequency table: q1, q3, iqr, lower, upper."""
-    q = freq.filter(F.col("value").isNotNull()).groupBy(*by).agg(
+    """Tukey fences per group from a frequency table: q1, q3, iqr, lower, upper; null without any value."""
+    q = freq.groupBy(*by).agg(
         F.percentile("value", [0.25, 0.75], F.col("n")).alias("__q")
     )
     q1, q3 = F.get(F.col("__q"), 0), F.get(F.col("__q"), 1)

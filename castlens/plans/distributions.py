@@ -9,7 +9,7 @@ from castlens import schema as S
 from castlens.operators import binning, cleaning, distributions as D
 from castlens.operators.reshape import melt
 from castlens.plans.common import ANALYSIS_CTE, STUDIED_LONG_CTE, UNIQUE_SHOTS_CTE, quoted, union_sql
-from castlens.sources.tables import shots
+from castlens.sources.tables import read_table, shots, unique_rows
 
 
 def _bin_sql(v: str, lo: str, hi: str, bins: int) -> str:
@@ -144,10 +144,10 @@ FROM c"""
 
 def joint_temperature_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Joint spread of the upper die temperatures per mold on a 20×20 grid."""
-    s = shots(spark, tables_dir)
-    kept = cleaning.filter_range(
-        s, {"upper_mold_temp1": (None, 1000.0), "upper_mold_temp2": (None, 4000.0), "upper_mold_temp3": (None, 2000.0)}
-    )
+    stored = read_table(spark, tables_dir, "casting_shots")
+    kept = unique_rows(cleaning.filter_range(
+        stored, {"upper_mold_temp1": (None, 1000.0), "upper_mold_temp2": (None, 4000.0), "upper_mold_temp3": (None, 2000.0)}
+    ))
     g = D.joint_grid(kept, "upper_mold_temp1", "upper_mold_temp2",
                      ["upper_mold_temp1", "upper_mold_temp2", "upper_mold_temp3"], [S.MOLD], 20)
     return g.select(S.MOLD, "bx", "by", "n", F.col("mean_1").alias("mean_t1"), F.col("mean_2").alias("mean_t2"),
@@ -176,7 +176,8 @@ def mold_histogram_with_density(spark: SparkSession, tables_dir: str) -> DataFra
     For each sensor, rows outside its realistic range are dropped; the bin
     width follows NumPy's automatic rule over all molds, and each mold's
     Gaussian density (bandwidth ``s·n^(-1/5)``) is evaluated at bin midpoints
-    and scaled by the mold's count and the bin width.
+    and scaled by the mold's count and the bin width. Molds with one shot or one
+    value have counts but no density.
     """
     s = shots(spark, tables_dir)
     parts = []
@@ -202,13 +203,14 @@ def mold_histogram_with_density(spark: SparkSession, tables_dir: str) -> DataFra
         "bin", F.least(F.greatest(guess, F.lit(0)), F.col("bins") - 1).cast("int")
     )
     counts = binned.groupBy("feature", S.MOLD, "bin").agg(F.sum("n").alias("n"))
-    moments = D.group_moments(freq, ["feature", S.MOLD]).filter((F.col("cnt") >= 2) & (F.col("std") > 0))
+    moments = D.group_moments(freq, ["feature", S.MOLD])
+    h = F.when((F.col("cnt") >= 2) & (F.col("std") > 0), F.col("std") * F.pow(F.col("cnt").cast("double"), -0.2))
     grid = moments.join(F.broadcast(spec), "feature").select(
-        "feature", S.MOLD, "cnt", (F.col("std") * F.pow(F.col("cnt").cast("double"), -0.2)).alias("h"), "lo0", "hi0", "bins",
+        "feature", S.MOLD, "cnt", h.alias("h"), "lo0", "hi0", "bins",
         F.explode(F.sequence(F.lit(0), F.col("bins") - 1)).alias("bin"),
     ).withColumn("x", F.col("lo0") + (F.col("bin") + 0.5) * ((F.col("hi0") - F.col("lo0")) / F.col("bins")))
     z = (F.col("x") - F.col("value")) / F.col("h")
-    dens = freq.join(F.broadcast(grid.select("feature", S.MOLD, "bin", "x", "h")), ["feature", S.MOLD]).groupBy(
+    dens = freq.join(grid.select("feature", S.MOLD, "bin", "x", "h").where("h IS NOT NULL"), ["feature", S.MOLD]).groupBy(
         "feature", S.MOLD, "bin"
     ).agg(F.sum(F.exp(-0.5 * z * z) * F.col("n")).alias("s"))
     out = grid.join(counts, ["feature", S.MOLD, "bin"], "left").join(dens, ["feature", S.MOLD, "bin"], "left")

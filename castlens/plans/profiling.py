@@ -12,23 +12,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castlens import schema as S
-from castlens.functions import clock_hour, iso_date, n_present, parse_timestamp, weekday_monday0
+from castlens.functions import clock_hour, iso_date, parse_timestamp, weekday_monday0
 from castlens.operators import binning, cleaning, profiling
 from castlens.operators.reshape import melt
 from castlens.plans.common import ANALYSIS_CTE, STUDIED_LONG_CTE, UNIQUE_SHOTS_CTE, quoted, union_sql
-from castlens.sources.tables import read_table, shots
+from castlens.sources.tables import read_table, shots, unique_rows
 
-DECILE_PROBS_SQL = "[" + ", ".join(repr(p) for p in binning.probabilities(10)) + "]"
+_DECILES = "[" + ", ".join(repr(p) for p in binning.probabilities(10)) + "]"
+
+
+def decile_edges_sql(value: str, source: str, by: str = "") -> str:
+    """Reference SQL for merged decile edges: stored values at whole positions, interpolated ones elsewhere."""
+    key, group = (f"{by}, ", f" GROUP BY {by}") if by else ("", "")
+    return f"""SELECT {key}list_sort(list_distinct(list_transform(range(11), lambda i:
+        CASE WHEN i * (c - 1) % 10 = 0 THEN stored[i + 1] ELSE mixed[i + 1] END))) AS edges
+      FROM (SELECT {key}count({value}) AS c, quantile_disc({value}, {_DECILES}) AS stored,
+            quantile_cont({value}, {_DECILES}) AS mixed FROM {source}{group})"""
 
 
 def _decile_rate_sql(source: str, by: str) -> str:
     """Reference SQL for rates by decile bin of ``value`` against ``passorfail`` in ``source``."""
     key = f"{by}, " if by else ""
     join_on = f"USING ({by})" if by else "ON TRUE"
-    group = f"GROUP BY {by}" if by else ""
     return f"""
 k AS (SELECT {key}value, passorfail FROM {source} WHERE value IS NOT NULL AND passorfail IS NOT NULL),
-e AS (SELECT {key}list_sort(list_distinct(quantile_cont(value, {DECILE_PROBS_SQL}))) AS edges FROM k {group}),
+e AS ({decile_edges_sql("value", "k", by)}),
 b AS (SELECT {key}CAST(i AS INTEGER) AS bin, edges[i + 1] AS lo, edges[i + 2] AS hi
       FROM (SELECT {key}edges, unnest(range(len(edges) - 1)) AS i FROM e)),
 r AS (SELECT {key}CAST(len(list_filter(edges[2:len(edges) - 1], lambda x: x < value)) AS INTEGER) AS bin, value, passorfail
@@ -60,8 +68,7 @@ def quantile_bins(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 CAST_PRESSURE_DECILE_BINS_SQL = f"""
 WITH {UNIQUE_SHOTS_CTE},
-e AS (SELECT list_sort(list_distinct(quantile_cont(cast_pressure, {DECILE_PROBS_SQL}))) AS edges
-      FROM s WHERE cast_pressure IS NOT NULL),
+e AS ({decile_edges_sql("cast_pressure", "s")}),
 r AS (SELECT id, cast_pressure,
       CASE WHEN cast_pressure IS NOT NULL AND len(edges) >= 2
            THEN CAST(len(list_filter(edges[2:len(edges) - 1], lambda x: x < cast_pressure)) AS INTEGER) END AS bin,
@@ -70,8 +77,11 @@ SELECT id, cast_pressure, bin, edges[bin + 1] AS lo, edges[bin + 2] AS hi FROM r
 
 
 def analysis_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The analysis table: realistic die temperatures, complete studied sensors, integer label."""
-    return cleaning.clean_for_analysis(shots(spark, tables_dir))
+    """The analysis table: realistic die temperatures, complete studied sensors, integer label.
+
+    Copies of a shot are equal, so rows are filtered first, at the scan, and repeated ids removed after.
+    """
+    return unique_rows(cleaning.clean_for_analysis(read_table(spark, tables_dir, "casting_shots")))
 
 
 ANALYSIS_TABLE_SQL = "WITH " + ANALYSIS_CTE + "\nSELECT * FROM a"
@@ -117,11 +127,8 @@ def exclude_trial_shots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per mold, shots removed and kept when trial shots are excluded."""
     s = shots(spark, tables_dir)
     trial = F.col(S.TRIAL).eqNullSafe(F.lit(S.TRIAL_MARK))
-    kept_check = cleaning.exclude_value(s, S.TRIAL, S.TRIAL_MARK).groupBy(S.MOLD).agg(F.count(F.lit(1)).alias("n_kept"))
     counts = s.groupBy(S.MOLD).agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(trial).alias("n_trial"))
-    return counts.join(kept_check, S.MOLD, "left").select(
-        S.MOLD, "n_rows", "n_trial", F.coalesce("n_kept", F.lit(0)).cast("bigint").alias("n_kept")
-    )
+    return counts.withColumn("n_kept", F.col("n_rows") - F.col("n_trial"))
 
 
 TRIAL_SHOT_EXCLUSION_SQL = f"""
@@ -133,8 +140,8 @@ FROM s GROUP BY mold_code"""
 
 def holdout_furnace_volume_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Among hold-out shots with a molten volume, how many lack a furnace value."""
-    h = shots(spark, tables_dir, "holdout_shots")
-    kept = cleaning.filter_missing(h, "molten_volume", missing=False)
+    h = read_table(spark, tables_dir, "holdout_shots")
+    kept = unique_rows(cleaning.filter_missing(h, "molten_volume", missing=False))
     return kept.groupBy(F.col("heating_furnace").isNull().alias("furnace_missing")).agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -217,7 +224,7 @@ WHERE mold_code IS NOT NULL AND molten_volume IS NOT NULL GROUP BY 1, 2"""
 
 def extreme_volume_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label counts among shots with a molten volume above 2500."""
-    s = cleaning.filter_range(shots(spark, tables_dir), {"molten_volume": (2500.0, None)})
+    s = unique_rows(cleaning.filter_range(read_table(spark, tables_dir, "casting_shots"), {"molten_volume": (2500.0, None)}))
     return profiling.value_counts(s.withColumn(S.LABEL, F.col(S.LABEL).cast("int")), S.LABEL)
 
 
@@ -309,8 +316,7 @@ def iqr_outlier_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 _SENSOR_LONG = "l AS (" + union_sql(
-    [f"SELECT id, '{c}' AS \"column\", CAST({quoted(c)} AS DOUBLE) AS value FROM s WHERE {quoted(c)} IS NOT NULL"
-     for c in S.PROFILED_SENSORS]
+    [f"SELECT id, '{c}' AS \"column\", CAST({quoted(c)} AS DOUBLE) AS value FROM s" for c in S.PROFILED_SENSORS]
 ) + """),
 q AS (SELECT "column", quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3 FROM l GROUP BY 1),
 fe AS (SELECT "column", q1, q3, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper FROM q)"""
@@ -449,9 +455,3 @@ p AS (SELECT id, try_strptime(registration_time, '%Y-%m-%d %H:%M:%S') AS ts,
            THEN CAST(split_part(date, ':', 1) AS INTEGER) END AS hour
       FROM s)
 SELECT id, ts, shot_date, hour, CAST(isodow(shot_date) - 1 AS INTEGER) AS weekday FROM p"""
-
-
-def shot_fill_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Number of filled columns per shot, the measure behind sparse-row removal."""
-    s = shots(spark, tables_dir)
-    return s.select(S.KEY, S.MOLD, n_present(S.SHOT_COLUMNS).alias("n_present"))
