@@ -37,10 +37,10 @@ class _Lines:
     def __init__(self, data: np.ndarray, offsets: np.ndarray):
         starts, ends, firsts = texthash.word_spans(data, offsets, texthash.WHITE_SPACE)
         words = texthash.span_hashes(data, starts, ends, texthash.EXACT)
-        feeds = np.concatenate([[0], np.cumsum(data == 10)])
+        feeds = np.flatnonzero(data == 10)
         last = np.ones(len(words), bool)
         if len(words):
-            last[:-1] = _ENDS[data[ends[:-1] - 1]] | (feeds[starts[1:]] > feeds[ends[:-1]])
+            last[:-1] = _ENDS[data[ends[:-1] - 1]] | (np.searchsorted(feeds, starts[1:]) > np.searchsorted(feeds, ends[:-1]))
             last[firsts[1:][firsts[1:] > 0] - 1] = True
         #: First word of each line, and one past the last word of the slice.
         self.first_word = np.concatenate([[0], np.flatnonzero(last) + 1])
