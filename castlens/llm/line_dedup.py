@@ -4,13 +4,13 @@ A line here is a line or a sentence: words up to a line feed or to a word ending
 question mark or exclamation mark. Shared passages often stand inside a longer paragraph, and
 sentences find them there.
 
-1. Each run of lines with at least ``noise_words`` words gets a hash. In each stretch of
-   ``sure_words`` words the run with the smallest hash is its fingerprint (winnowing). Equal
-   stretches choose equal runs, so any repeat of ``sure_words`` words or more shares a fingerprint.
-2. The first place of each fingerprint in the corpus, by id and position, is kept as its source.
+1. From each line on, and up to the end of each line, the shortest run of lines with at least
+   ``noise_words`` words gets a hash. Any repeat of that many words is covered by such runs.
+2. The first place of each run in the corpus, by id and position, is kept as its source. A short run
+   that is common has another source than the longer passage around it, whose other runs have theirs.
 3. Every later place is compared with the source line by line, both ways, as far as they agree.
-4. Those lines are deleted from the later text. Each deleted line stands somewhere earlier, so the
-   first copy always survives.
+4. Those lines are deleted from the later text, as are runs that stand earlier in the same text. Each
+   deleted line stands somewhere earlier, so the first copy always survives.
 """
 
 from __future__ import annotations
@@ -57,43 +57,37 @@ class _Lines:
         first, end = self.first_word[low], self.first_word[high]
         return texthash.mix((self._sums[end] - self._sums[first]) * self._down[first])
 
-    def fingerprints(self, noise_words: int, sure_words: int) -> tuple[np.ndarray, np.ndarray]:
-        """Lines at which a chosen run starts, in order, and the runs' hashes."""
+    def runs(self, noise_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The shortest runs with enough words, from each line on and up to each line's end, in order.
+
+        Returns their first lines, the lines after them, their hashes, and whether the same run stands
+        earlier in the same text.
+        """
         count = len(self.starts)
-        text_end = np.repeat(self.firsts[1:], np.diff(self.firsts))
-        enough = np.searchsorted(self.first_word, self.first_word[:-1] + noise_words)
-        begins = np.flatnonzero(enough <= text_end)
-        if not len(begins):
-            return begins, np.zeros(0, np.uint64)
-        run_end = enough[begins]
-        hashes = self.run_hashes(begins, run_end)
-        stretch_end = np.minimum(np.searchsorted(self.first_word, self.first_word[:-1] + sure_words), text_end)[begins]
-        # Runs from this one to the last that ends within the stretch: ends grow with the starts.
-        size = np.searchsorted(run_end, stretch_end, "right") - np.arange(len(begins))
-        low_bits = np.uint64((1 << max(20, count.bit_length())) - 1)
-        # The smallest hash wins, the rightmost of equal ones: its place is in the low bits.
-        best = (hashes & ~low_bits) | (low_bits - np.arange(len(begins), dtype=np.uint64))
-        chosen = np.zeros(len(begins), np.uint64)
-        span = 1
-        while True:
-            here = np.flatnonzero((size >= span) & (size < 2 * span))
-            chosen[here] = np.minimum(best[here], best[here + size[here] - span])
-            if (size < 2 * span).all():
-                break
-            best = np.concatenate([np.minimum(best[:-span], best[span:]), best[-span:]])
-            span *= 2
-        picked = np.unique(low_bits - (chosen & low_bits)).astype(np.int64)
-        return begins[picked], hashes[picked]
-
-
-def _marked(noise_words: int, sure_words: int):
-    """Per text: its word count, the hashes of its lines, and its fingerprints with their line numbers."""
+        at, sizes = np.arange(count), np.diff(self.firsts)
+        onward = np.searchsorted(self.first_word, self.first_word[:-1] + noise_words)
+        back = np.searchsorted(self.first_word, self.first_word[1:] - noise_words, "right") - 1
+        whole = np.concatenate([onward <= np.repeat(self.firsts[1:], sizes), back >= np.repeat(self.firsts[:-1], sizes)])
+        both = np.unique((np.concatenate([at, back]) * (count + 1) + np.concatenate([onward, at + 1]))[whole])
+        low, high = both // (count + 1), both % (count + 1)
+        hashes = self.run_hashes(low, high)
+        text = np.searchsorted(self.firsts, low, "right")
+        order = np.lexsort((hashes, text))
+        again = np.zeros(len(low), bool)
+        again[order[1:]] = (hashes[order[1:]] == hashes[order[:-1]]) & (text[order[1:]] == text[order[:-1]])
+        return low, high, hashes, again
+
+
+def _marked(noise_words: int):
+    """Per text: its word count, whether it repeats itself, the hashes of its lines, and its runs with their first lines."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, data, offsets in texthash.text_slices(batch.column(2)):
                 lines = _Lines(data, offsets)
-                at, hashes = lines.fingerprints(noise_words, sure_words)
+                at, _, hashes, again = lines.runs(noise_words)
+                looped = np.diff(np.searchsorted(at[again], lines.firsts)) > 0
+                at, hashes = at[~again], hashes[~again]
                 cuts = np.searchsorted(at, lines.firsts)
                 local = at - np.repeat(lines.firsts[:-1], np.diff(cuts))
                 marks = pa.StructArray.from_arrays([pa.array(hashes.view(np.int64)), pa.array(local.astype(np.int32))], ["mark", "at"])
@@ -102,15 +96,21 @@ def _marked(noise_words: int, sure_words: int):
                         batch.column(0).slice(first, end - first),
                         batch.column(1).slice(first, end - first),
                         pa.array(np.diff(lines.first_word[lines.firsts])),
+                        pa.array(looped),
                         pa.ListArray.from_arrays(pa.array(lines.firsts.astype(np.int32)), pa.array(lines.hashes.view(np.int64))),
                         pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), marks),
                     ],
-                    ["id", "version", "n_words", "lines", "marks"],
+                    ["id", "version", "n_words", "looped", "lines", "marks"],
                 )
 
     return run
 
 
+def _covered(low: np.ndarray, high: np.ndarray, count: int) -> np.ndarray:
+    """Which of so many lines stand in any of the runs."""
+    return np.cumsum(np.bincount(low, minlength=count + 1) - np.bincount(high, minlength=count + 1))[:count] > 0
+
+
 def _repeated_lines(own: np.ndarray, repeats: list[dict]) -> dict[int, np.ndarray]:
     """For each source text, the lines that agree with it around the places where both have a fingerprint."""
     found: dict[int, np.ndarray] = {}
@@ -123,7 +123,7 @@ def _repeated_lines(own: np.ndarray, repeats: list[dict]) -> dict[int, np.ndarra
     return found
 
 
-def _delete(batches: Iterator[pa.RecordBatch], most_copied: float) -> Iterator[pa.RecordBatch]:
+def _delete(batches: Iterator[pa.RecordBatch], noise_words: int, most_copied: float) -> Iterator[pa.RecordBatch]:
     """Delete the repeated lines of each text that has some; the others pass as they are."""
     for batch in batches:
         rest, texts, repeats = batch.columns
@@ -135,8 +135,14 @@ def _delete(batches: Iterator[pa.RecordBatch], most_copied: float) -> Iterator[p
             words = np.diff(lines.first_word)
             by_source = _repeated_lines(lines.hashes.view(np.int64), known)
             sizes = {r["text"]: r["n_words"] for r in known}
-            gone = np.logical_or.reduce(list(by_source.values()))
-            copied[row] = max((words[mask].sum() / max(words.sum(), sizes[text]) for text, mask in by_source.items() if text), default=0)
+            low, high, hashes, again = lines.runs(noise_words)
+            if again.any():
+                for mask in by_source.values():
+                    before = np.concatenate([[0], np.cumsum(mask)])
+                    same = np.isin(hashes, hashes[before[high] - before[low] == high - low])
+                    mask |= _covered(low[same], high[same], len(mask))
+            gone = np.logical_or.reduce([_covered(low[again], high[again], len(words)), *by_source.values()])
+            copied[row] = max((words[mask].sum() / max(words.sum(), sizes[text]) for text, mask in by_source.items()), default=0)
             if copied[row] > most_copied:
                 gone[:] = False
             removed[row] = words[gone].sum()
@@ -154,14 +160,12 @@ def drop_repeated_lines(
     id_column: str = "doc_id",
     text_column: str = "text",
     noise_words: int = 20,
-    sure_words: int = 40,
     most_copied: float = 1.0,
 ) -> DataFrame:
     """Delete runs of lines that already stand in a text with a smaller id, or earlier in the same text.
 
-    Runs of ``sure_words`` words or more are always found, runs under ``noise_words`` never, those
-    between often. Words are compared as written; white space does not matter. Returns all columns
-    of ``docs`` with the shorter text, and
+    Runs of ``noise_words`` words or more are always found, shorter ones never. Words are compared as
+    written; white space does not matter. Returns all columns of ``docs`` with the shorter text, and
 
     * ``removed_words``: how many words were deleted,
     * ``copied_share``: the largest share of this text and one earlier text that both have in
@@ -181,8 +185,8 @@ def drop_repeated_lines(
     marked = (
         docs.select(key, version, body)
         .mapInArrow(
-            _marked(noise_words, sure_words),
-            f"id {id_type}, version long, n_words long, lines array<long>, marks array<struct<mark: long, at: int>>",
+            _marked(noise_words),
+            f"id {id_type}, version long, n_words long, looped boolean, lines array<long>, marks array<struct<mark: long, at: int>>",
         )
         .where("id IS NOT NULL")
         .checkpoint()
@@ -192,7 +196,7 @@ def drop_repeated_lines(
     # Places are taken in chunks, so that what is sent of a source stays small however long the texts.
     later = (
         marks.join(firsts, "mark")
-        .where(F.struct("id", "version", "at") != F.col("first"))
+        .where(F.struct("id", "version") != F.struct("first.id", "first.version"))
         .groupBy(
             "id", "version", "n_lines",
             F.col("first.id").alias("from_id"), F.col("first.version").alias("from_version"),
@@ -203,19 +207,19 @@ def drop_repeated_lines(
     low = F.greatest(F.lit(0), F.col("shift"), (F.col("chunk") - 1) * _CHUNK)
     high = F.least("n_lines", (F.col("chunk") + 2) * _CHUNK)
     sources = marked.select(F.col("id").alias("from_id"), F.col("version").alias("from_version"), "n_words", "lines").dropDuplicates(["from_id", "from_version"])
-    own = (F.col("from_id") == F.col("id")) & (F.col("from_version") == F.col("version"))
-    source_name = F.when(own, F.lit(0)).otherwise(F.xxhash64("from_id", "from_version"))
-    repeats = (
+    repeat = F.struct(F.xxhash64("from_id", "from_version").alias("text"), "n_words", "low", "places", "source").alias("repeat")
+    elsewhere = (
         later.join(sources, ["from_id", "from_version"])
         .withColumn("low", low)
         .withColumn("source", F.slice("lines", F.col("low") - F.col("shift") + 1, high - F.col("low")))
-        .groupBy("id", "version")
-        .agg(F.collect_list(F.struct(source_name.alias("text"), "n_words", "low", "places", "source")).alias("repeats"))
+        .select("id", "version", repeat)
     )
+    within = marked.where("looped").select("id", "version", F.lit(None).cast(elsewhere.schema["repeat"].dataType).alias("repeat"))
+    repeats = elsewhere.union(within).groupBy("id", "version").agg(F.collect_list("repeat").alias("repeats"))
     rest = F.struct(*[F.col(c) for c in names if c != text_column] or [F.lit(0).alias("none")]).alias("rest")
     joined = docs.select(key, version, rest, body).join(repeats, ["id", "version"], "left").select("rest", "text", "repeats")
     schema = joined.drop("repeats").schema.add("removed_words", "long").add("copied_share", "double")
-    return joined.mapInArrow(lambda batches: _delete(batches, most_copied), schema).select(
+    return joined.mapInArrow(lambda batches: _delete(batches, noise_words, most_copied), schema).select(
         *[F.col("text").alias(c) if c == text_column else F.col("rest").getField(c).alias(c) for c in names], "removed_words", "copied_share"
     )
 

@@ -65,6 +65,17 @@ def test_repeats_go_and_first_places_stay(spark, case):
     assert out[24].copied_share == 1 and out[24].text == ""
 
 
+def test_passages_around_a_common_sentence_go(spark):
+    rng = random.Random(5)
+    passages = [[line(rng, n) for n in (15, 25, 15)] for _ in range(20)]
+    rows = [(i, f"{line(rng, 30)} {p[1]} {line(rng, 30)}", None, None) for i, p in enumerate(passages)]
+    rows += [(100 * copy + i, " ".join([line(rng, 30), *p, line(rng, 30)]), None, None) for copy in (1, 2, 3) for i, p in enumerate(passages)]
+    out = {r.doc_id: r for r in drop_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert [out[i].removed_words for i in range(20)] == [0] * 20
+    assert [out[100 + i].removed_words for i in range(20)] == [25] * 20
+    assert [out[copy + i].removed_words for copy in (200, 300) for i in range(20)] == [55] * 40
+
+
 def test_odd_rows(spark):
     long = " ".join(f"word{i}" for i in range(60))
     looped = "\n".join(["one line that comes again and again in a single text."] * 30)
