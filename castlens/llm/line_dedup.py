@@ -1,8 +1,9 @@
 """Removal of runs of lines that an earlier place of the corpus already holds.
 
 A line here is a line or a sentence: words up to a line feed or to a word ending in a full stop,
-question mark or exclamation mark. Shared passages often stand inside a longer paragraph, and
-sentences find them there.
+question mark or exclamation mark of any script, with or without closing quotes. Shared passages
+often stand inside a longer paragraph, and sentences find them there. In scripts without spaces
+each character counts as a word; Thai and Lao sentences end at a space.
 
 1. From each line on, and up to the end of each line, the shortest run of lines with at least
    ``noise_words`` words gets a hash. Any repeat of that many words is covered by such runs.
@@ -28,19 +29,71 @@ from castlens.sources.tables import read_table
 
 #: Lines per chunk of matching places.
 _CHUNK = 64
-_ENDS = texthash.byte_table([(ord(c), ord(c)) for c in ".!?"])
+#: Marks that end a sentence: Latin, Chinese and Japanese, Indic, Arabic, Ethiopic, Burmese, Khmer, Armenian, Tibetan.
+_ENDS = np.array(sorted(map(ord, ".!?。！？｡．।॥؟۔።፧။។៕։།")))
+#: What can follow such a mark within the sentence, and what opens the next one.
+_CLOSING = np.array(sorted(map(ord, "\"')]}”’»›」』）】》〉］\u3000")))
+_OPENING = np.array(sorted(map(ord, "「『（【《〈［")))
+#: First characters of scripts without spaces, and those after their last: Thai to Tibetan, Burmese, Khmer, kana, ideographs.
+_UNSPACED = np.array([0x0E01, 0x0F00, 0x0F40, 0x0FBD, 0x1000, 0x104A, 0x1780, 0x17D4, 0x3041, 0x3100, 0x3400, 0xA000, 0xF900, 0xFB00, 0xFF66, 0xFFA0, 0x20000, 0x40000])
+_ASCII_WORD = texthash.byte_table([(0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A)])
+
+
+def _characters(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Code points of the characters that start at these bytes, and their sizes in bytes."""
+    lead = data[at].astype(np.int64)
+    size = 1 + (lead >= 0xC0) + (lead >= 0xE0) + (lead >= 0xF0)
+    code = np.where(size > 1, lead & (0x7F >> size), lead)
+    for i in (1, 2, 3):
+        more = size > i
+        code[more] = code[more] << 6 | data[at[more] + i] & 0x3F
+    return code, size
+
+
+def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As ``texthash.word_spans``, with a word for each character of scripts without spaces."""
+    starts, ends, firsts = texthash.word_spans(data, offsets, texthash.WHITE_SPACE)
+    at = np.flatnonzero(data >= 0xE0)
+    code, size = _characters(data, at)
+    unspaced = np.searchsorted(_UNSPACED, code, "right") % 2 == 1
+    if not unspaced.any():
+        return starts, ends, firsts
+    after = (at + size)[unspaced | np.isin(code, _ENDS) | np.isin(code, _CLOSING)]
+    after = after[after < len(data)]
+    cuts = np.unique(np.concatenate([starts, at[unspaced | np.isin(code, _OPENING)], after[_ASCII_WORD[data[after]]]]))
+    span_end = ends[np.searchsorted(starts, cuts, "right") - 1]
+    return cuts, np.minimum(span_end, np.append(cuts[1:], len(data))), np.searchsorted(cuts, offsets)
+
+
+def _end_sentences(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which words end a sentence, by their last character before closing quotes and brackets."""
+    found = np.zeros(len(starts), bool)
+    left, end = np.arange(len(starts)), ends
+    while len(left):
+        at = end - 1
+        for _ in range(3):
+            at = at - ((data[at] & 0xC0) == 0x80)
+        code, _ = _characters(data, at)
+        found[left] = np.isin(code, _ENDS)
+        if end is ends:
+            spaced = np.append(starts[1:] > ends[:-1], True)
+            found |= spaced & (code >= 0x0E01) & (code < 0x0F00)
+        more = np.isin(code, _CLOSING) & (at > starts[left])
+        left, end = left[more], at[more]
+    return found
+
 
 
 class _Lines:
     """The lines of a slice of texts: where they start, how many words they have, their hashes."""
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray):
-        starts, ends, firsts = texthash.word_spans(data, offsets, texthash.WHITE_SPACE)
+        starts, ends, firsts = _words(data, offsets)
         words = texthash.span_hashes(data, starts, ends, texthash.EXACT)
         feeds = np.flatnonzero(data == 10)
         last = np.ones(len(words), bool)
         if len(words):
-            last[:-1] = _ENDS[data[ends[:-1] - 1]] | (np.searchsorted(feeds, starts[1:]) > np.searchsorted(feeds, ends[:-1]))
+            last[:-1] = _end_sentences(data, starts, ends)[:-1] | (np.searchsorted(feeds, starts[1:]) > np.searchsorted(feeds, ends[:-1]))
             last[firsts[1:][firsts[1:] > 0] - 1] = True
         #: First word of each line, and one past the last word of the slice.
         self.first_word = np.concatenate([[0], np.flatnonzero(last) + 1])
@@ -165,7 +218,7 @@ def drop_repeated_lines(
     """Delete runs of lines that already stand in a text with a smaller id, or earlier in the same text.
 
     Runs of ``noise_words`` words or more are always found, shorter ones never. Words are compared as
-    written; white space does not matter. Returns all columns of ``docs`` with the shorter text, and
+    written; white space does not matter. A character of a script without spaces is a word. Returns all columns of ``docs`` with the shorter text, and
 
     * ``removed_words``: how many words were deleted,
     * ``copied_share``: the largest share of this text and one earlier text that both have in

@@ -76,6 +76,23 @@ def test_passages_around_a_common_sentence_go(spark):
     assert [out[copy + i].removed_words for copy in (200, 300) for i in range(20)] == [55] * 40
 
 
+@pytest.mark.parametrize(
+    ("letters", "space", "mark"),
+    [("अआइईउऊकखगघ", " ", "।"), ("ابتثجحخدذر", " ", "؟"), ("天地人山川日月木水火", "", "。"), ("あいうえおかきくけこ", "", "！」"), ("กขคงจฉชซฌญ", "", " "), ("abcdefghij", " ", '."')],
+)
+def test_passages_within_paragraphs_of_other_scripts_go(spark, letters, space, mark):
+    rng = random.Random(3)
+
+    def spoken(n: int) -> str:
+        return space.join("".join(rng.choices(letters, k=4 if space else 1)) for _ in range(n)) + mark
+
+    passage = spoken(15) + space + spoken(15)
+    rows = [(i, space.join([spoken(12), passage, spoken(12)]), None, None) for i in range(3)]
+    out = {r.doc_id: r for r in drop_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert [out[i].removed_words for i in range(3)] == [0, 30, 30]
+    assert all(out[i].text.replace(" ", "") == rows[i][1].replace(passage, "").replace(" ", "") for i in (1, 2))
+
+
 def test_odd_rows(spark):
     long = " ".join(f"word{i}" for i in range(60))
     looped = "\n".join(["one line that comes again and again in a single text."] * 30)
