@@ -143,7 +143,7 @@ def _marked(noise_words: int):
                 at, hashes = at[~again], hashes[~again]
                 cuts = np.searchsorted(at, lines.firsts)
                 local = at - np.repeat(lines.firsts[:-1], np.diff(cuts))
-                marks = pa.StructArray.from_arrays([pa.array(hashes.view(np.int64)), pa.array(local.astype(np.int32))], ["mark", "at"])
+                cuts = pa.array(cuts.astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(first, end - first),
@@ -151,9 +151,10 @@ def _marked(noise_words: int):
                         pa.array(np.diff(lines.first_word[lines.firsts])),
                         pa.array(looped),
                         pa.ListArray.from_arrays(pa.array(lines.firsts.astype(np.int32)), pa.array(lines.hashes.view(np.int64))),
-                        pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), marks),
+                        pa.ListArray.from_arrays(cuts, pa.array(hashes.view(np.int64))),
+                        pa.ListArray.from_arrays(cuts, pa.array(local.astype(np.int32))),
                     ],
-                    ["id", "version", "n_words", "looped", "lines", "marks"],
+                    ["id", "version", "n_words", "looped", "lines", "mark", "at"],
                 )
 
     return run
@@ -239,13 +240,16 @@ def drop_repeated_lines(
         docs.select(key, version, body)
         .mapInArrow(
             _marked(noise_words),
-            f"id {id_type}, version long, n_words long, looped boolean, lines array<long>, marks array<struct<mark: long, at: int>>",
+            f"id {id_type}, version long, n_words long, looped boolean, lines array<long>, mark array<long>, at array<int>",
         )
         .where("id IS NOT NULL")
         .checkpoint()
     )
-    marks = marked.select("id", "version", F.size("lines").alias("n_lines"), F.inline("marks"))
-    firsts = marks.groupBy("mark").agg(F.min(F.struct("id", "version", "at")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    marks = marked.select("id", "version", F.size("lines").alias("n_lines"), F.inline(F.arrays_zip("mark", "at")))
+    # Most runs stand in one place only; they are sorted out by their hashes before places are compared.
+    repeated = marks.groupBy("mark").count().where("count > 1").select("mark")
+    marks = marks.join(repeated, "mark").checkpoint()
+    firsts = marks.groupBy("mark").agg(F.min(F.struct("id", "version", "at")).alias("first"))
     # Places are taken in chunks, so that what is sent of a source stays small however long the texts.
     later = (
         marks.join(firsts, "mark")
