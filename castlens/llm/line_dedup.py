@@ -177,7 +177,7 @@ def _repeated_lines(own: np.ndarray, repeats: list[dict]) -> dict[int, np.ndarra
     return found
 
 
-def _delete(batches: Iterator[pa.RecordBatch], noise_words: int, most_copied: float) -> Iterator[pa.RecordBatch]:
+def _delete(batches: Iterator[pa.RecordBatch], noise_words: int) -> Iterator[pa.RecordBatch]:
     """Delete the repeated lines of each text that has some; the others pass as they are."""
     for batch in batches:
         rest, texts, repeats = batch.columns
@@ -197,8 +197,6 @@ def _delete(batches: Iterator[pa.RecordBatch], noise_words: int, most_copied: fl
                     mask |= _covered(low[same], high[same], len(mask))
             gone = np.logical_or.reduce([_covered(low[again], high[again], len(words)), *by_source.values()])
             copied[row] = max((words[mask].sum() / max(words.sum(), sizes[text]) for text, mask in by_source.items()), default=0)
-            if copied[row] > most_copied:
-                gone[:] = False
             removed[row] = words[gone].sum()
             edges = np.concatenate([[0], lines.starts[1:], [len(data)]])
             shorter.append(data[np.repeat(~gone, np.diff(edges))].tobytes().decode())
@@ -214,7 +212,6 @@ def drop_repeated_lines(
     id_column: str = "doc_id",
     text_column: str = "text",
     noise_words: int = 20,
-    most_copied: float = 1.0,
 ) -> DataFrame:
     """Delete runs of lines that already stand in a text with a smaller id, or earlier in the same text.
 
@@ -225,9 +222,6 @@ def drop_repeated_lines(
     * ``copied_share``: the largest share of this text and one earlier text that both have in
       common, from 0 to 1; a high value means a copy of a document, not one with a shared passage.
 
-    A text with a higher ``copied_share`` than ``most_copied`` stays whole, for a caller that
-    removes copies of documents by other means.
-
     Columns of ``docs`` with these two names are replaced. Null, empty and blank texts stay as they
     are; so does a row without an id, which is no source for others either. Equal rows are one text
     and get the same result. A text that is repeated as a whole becomes empty.
@@ -276,7 +270,7 @@ def drop_repeated_lines(
     rest = F.struct(*[F.col(c) for c in names if c != text_column] or [F.lit(0).alias("none")]).alias("rest")
     joined = docs.select(key, version, rest, body).join(repeats, ["id", "version"], "left").select("rest", "text", "repeats")
     schema = joined.drop("repeats").schema.add("removed_words", "long").add("copied_share", "double")
-    return joined.mapInArrow(lambda batches: _delete(batches, noise_words, most_copied), schema).select(
+    return joined.mapInArrow(lambda batches: _delete(batches, noise_words), schema).select(
         *[F.col("text").alias(c) if c == text_column else F.col("rest").getField(c).alias(c) for c in names], "removed_words", "copied_share"
     )
 
