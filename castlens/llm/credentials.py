@@ -23,22 +23,29 @@ BASE_KINDS = [
 ISSUED_KINDS = [
     ("issued", r"\b(?:gh[opsu]_|glpat-|xox[abprs]-|[rs]k_live_|npm_|pypi-|SG\.|AIza)[A-Za-z0-9_.-]{16,}", 0, 20),
     ("jwt", r"\beyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", 0, 30),
-    ("private", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----", 0, 20),
+    # The header is the place; the value is what follows it up to the next dashes.
+    ("private", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----(?=([\s\S]*?)(?:-----|\z))", 1, 20),
 ]
 KINDS = BASE_KINDS + ISSUED_KINDS
 #: Distinct characters that a random value has at least.
 LEAST_CHARACTERS = 6
 
 
+def _key_body(value: Column) -> Column:
+    """The encoded lines of a private key, however they are broken, indented or quoted."""
+    return F.array_join(F.regexp_extract_all(F.regexp_replace(value, r"\\+[nr]", " "), F.lit("[A-Za-z0-9+/=]{16,}"), F.lit(0)), "")
+
+
 def _matches(text: Column, rank: int) -> Column:
     """All matches of one kind: start, rank, end, and a hash of the value, in characters from 0.
 
     The text between matches comes from splitting at the same pattern, which gives the positions.
     """
-    _, pattern, group, least = KINDS[rank]
+    kind, pattern, group, least = KINDS[rank]
     between = F.transform(F.split(text, pattern, -1), F.length)
     whole = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.length)
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
+    values = F.transform(values, _key_body) if kind == "private" else values
     total = lambda sizes, n: F.aggregate(F.slice(sizes, F.lit(1), n), F.lit(0), lambda a, b: a + b)
 
     def match(value: Column, i: Column) -> Column:
