@@ -1,7 +1,7 @@
 """Credentials in texts, told from copied examples by how many owners hold them.
 
 Patterns find candidates. A value that stands in the texts of many owners is an example from a manual
-or a template; one that only a single owner has may be live. Candidates are counted over the whole
+or a template, and so is one in many repositories of one owner; any other may be live. Candidates are counted over the whole
 corpus by a hash of their value: distinct repositories and distinct owners, combined before they are
 shuffled. Everything is built from SQL functions.
 """
@@ -19,7 +19,7 @@ BASE_KINDS = [
     ("access", r"AKIA[A-Z0-9]{16,}", 0, 20),
     ("hex", r"[0-9a-f]{24,}", 0, 24),
 ]
-#: Formats of issued keys. They count only if one owner alone has the value.
+#: Formats of issued keys. They count only if one owner alone has the value, in few repositories.
 ISSUED_KINDS = [
     ("issued", r"\b(?:gh[opsu]_|glpat-|xox[abprs]-|[rs]k_live_|npm_|pypi-|SG\.|AIza)[A-Za-z0-9_.-]{16,}", 0, 20),
     ("jwt", r"\beyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", 0, 30),
@@ -27,6 +27,8 @@ ISSUED_KINDS = [
     ("private", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----(?=([\s\S]*?)(?:-----|\z))", 1, 20),
 ]
 KINDS = BASE_KINDS + ISSUED_KINDS
+#: Repositories of its one owner that a live credential stands in, at most; an example is copied into more.
+MOST_REPOSITORIES = 10
 #: Distinct characters that a random value has at least.
 LEAST_CHARACTERS = 6
 
@@ -68,12 +70,12 @@ def spans_text(spans: Column) -> Column:
 def find_credentials(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", repository_column: str = "doc_id", owner_column: str = "source"
 ) -> DataFrame:
-    """Find credentials in every text and tell those that a single owner has.
+    """Find credentials in every text and tell those that a single owner has in few repositories.
 
     Returns per row the id and two arrays of spans (start, rank in ``KINDS``, end, size, value hash,
-    varied): ``found``, all matches of ``BASE_KINDS`` and the ``ISSUED_KINDS`` held by one owner; and
-    ``live``, those of ``found`` that one owner alone has and that look random. Null and empty texts have
-    none. Rows without an owner count as one owner, those without a repository as one repository.
+    varied): ``found``, all matches of ``BASE_KINDS`` and the ``ISSUED_KINDS`` held by one owner in up
+    to ``MOST_REPOSITORIES`` repositories; and ``live``, those of ``found`` held so that look random. Null and empty texts have
+    none. For rows without an owner, each repository is its own; those without a repository count as one.
     Repeated rows and null ids each keep their row. Other columns are ignored.
     """
     text = F.col(text_column)
@@ -84,14 +86,15 @@ def find_credentials(
         F.col(id_column).alias("id"),
         F.xxhash64(text, F.col(id_column), F.col(owner_column)).alias("version"),
         F.coalesce(F.col(repository_column).cast("string"), F.lit("")).alias("repository"),
-        F.coalesce(F.col(owner_column).cast("string"), F.lit("")).alias("owner"),
+        F.coalesce(F.concat(F.lit("owner "), F.col(owner_column).cast("string")), F.concat(F.lit("repository "), F.col(repository_column).cast("string")), F.lit("")).alias("owner"),
         F.coalesce(matches, nothing).alias("matches"),
     ).checkpoint()
 
     candidates = scanned.select("id", "version", "repository", "owner", F.explode("matches").alias("match"))
     by_place = candidates.groupBy(F.col("match.value").alias("value"), "owner", "repository").agg(F.count("*").alias("n"))
     by_owner = by_place.groupBy("value", "owner").agg(F.count("*").alias("repositories"))
-    owned = by_owner.groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories")).where("owners = 1")
+    owned = by_owner.groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
+    owned = owned.where((F.col("owners") == 1) & (F.col("repositories") <= MOST_REPOSITORIES))
     single = (
         candidates.withColumn("value", F.col("match.value")).join(owned, "value").groupBy("version").agg(F.collect_set("value").alias("single"))
     )
