@@ -23,6 +23,8 @@ from castlens.sources.tables import read_table
 
 #: Elements whose content is never text of the page.
 HIDDEN = {"script", "style", "noscript", "template", "svg", "math", "iframe", "object", "canvas", "head", "title", "select", "textarea", "audio", "video"}
+#: Those of them that can hold tags, others of their own name too.
+NESTING = {"noscript", "template", "svg", "math", "object", "canvas", "select", "audio", "video"}
 #: Elements that stand within a line of text.
 INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "s",
@@ -90,9 +92,27 @@ class _Page:
                 return
 
 
+def _closings(html: str, name: str) -> dict[int, int]:
+    """Where the content of each closed element of this name starts and where its closing tag ends."""
+    found, opened = {}, []
+    for match in re.finditer(rf"<!--.*?(?:-->|\Z)|<(/?){name}(?=[\s/>])((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", html, re.S | re.I):
+        if match[1] and opened:
+            found[opened.pop()] = match.end()
+        elif match[1] == "" and not _is_empty(name, match[2]):
+            opened.append(match.end())
+    return found
+
+
+def _is_empty(name: str, attributes: str) -> bool:
+    """Whether a tag is a whole element; only drawings and formulas can close themselves."""
+    return name in ("svg", "math") and attributes.endswith("/")
+
+
 def page_blocks(html: str) -> list[Block]:
     """Cut a page into its text blocks; tags may be unclosed, misplaced or broken off."""
-    page, at, skip = _Page(), 0, ""
+    page, at = _Page(), 0
+    closings: dict[str, dict[int, int]] = {}
+    unclosed = set()
     while match := _TOKEN.search(html, at):
         page.text(html[at : match.start()])
         at = match.end()
@@ -100,8 +120,15 @@ def page_blocks(html: str) -> list[Block]:
             continue
         name = match[2].lower()
         if name in HIDDEN and not match[1]:
-            end = re.compile(rf"</{re.escape(name)}\s*(?:>|\Z)", re.I).search(html, at)
-            at = end.end() if end else at if name == "head" else len(html)
+            if name in NESTING:
+                if name not in closings:
+                    closings[name] = _closings(html, name)
+                at = closings[name].get(at, at)
+            elif name not in unclosed:
+                end = re.compile(rf"</{name}\s*(?:>|\Z)", re.I).search(html, at)
+                if not end:
+                    unclosed.add(name)
+                at = end.end() if end else len(html) if name in ("script", "style") else at
             continue
         if name == "a":
             page.links = 0 if match[1] else 1

@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from castlens.llm.html_text import extract_main_text, main_text, minimum_cut, page_texts
+from castlens.llm.html_text import extract_main_text, main_text, minimum_cut, page_blocks, page_texts
 
 STORY = "The bridge over the river was closed this morning after the engineers had found a crack in one of its pillars."
 
@@ -61,3 +61,15 @@ def test_stored_pages(spark, small_dir):
         article = pages[row.page_id].partition("<article>")[2].partition("</article>")[0]
         plain = "".join(article.replace("<br>", " ").replace("<p>", " ").replace("</p>", " ").replace("<b>", "").replace("<h1>", "").replace("</h1>", " ").split())
         assert "".join(row.text.split()) == plain.replace("&amp;", "&").replace("&quot;", '"')
+
+
+def test_unclosed_hidden_elements_do_not_hide_the_text_after_them():
+    for tag in ("<svg viewBox='0 0 1 1'/>", "<math/>", "<object data='a'>", "<select name=a>", "<iframe src=a>", "<canvas>"):
+        name = tag[1:].split(" ")[0].strip("/>")
+        for later in ("", f"<{name}>hidden <b>words</b></{name}>"):
+            if name == "iframe" and later:
+                continue
+            blocks = page_blocks(f"<article><p>One.</p>{tag}<p>Two.</p>{later}<p>Three.</p></article>")
+            assert [b.text for b in blocks] == ["One.", "Two.", "Three."]
+    nested = "<p>One.</p><object>a<object>b</object>c</object><svg><svg/>d</svg><p>Two.</p><script>var a = '<p>no</p>'"
+    assert [b.text for b in page_blocks(nested)] == ["One.", "Two."]
