@@ -5,11 +5,14 @@ question mark or exclamation mark of any script, with or without closing quotes.
 often stand inside a longer paragraph, and sentences find them there. In scripts without spaces
 each character counts as a word; Thai and Lao sentences end at a space.
 
-1. From each line on, and up to the end of each line, the shortest run of lines with at least
-   ``noise_words`` words gets a hash. Any repeat of that many words is covered by such runs.
-2. The first place of each run in the corpus, by id and position, is kept as its source. A short run
-   that is common has another source than the longer passage around it, whose other runs have theirs.
-3. Every later place is compared with the source line by line, both ways, as far as they agree.
+1. From each line on, the shortest run of lines with at least ``noise_words`` words gets a hash. In
+   each stretch of ``sure_words`` words the run with the smallest hash is its fingerprint (winnowing).
+   Equal stretches choose equal runs, so any repeat of that length shares a fingerprint. A single line
+   with ``noise_words`` words is always one.
+2. The first place of each fingerprint in the corpus, by id and position, is kept as its source. A common
+   sentence can be the fingerprint of a longer passage, and stand alone in an earlier text. So the first
+   place with the same line before the fingerprint, and that with the same line after it, are sources, too.
+3. Every later place is compared with its sources line by line, both ways, as far as they agree.
 4. Those lines are deleted from the later text, as are runs that stand earlier in the same text. Each
    deleted line stands somewhere earlier, so the first copy always survives.
 """
@@ -25,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castlens.llm import texthash
+from castlens.llm.disk import shuffles_released
 from castlens.sources.tables import read_table
 
 #: Lines per chunk of matching places.
@@ -83,7 +87,6 @@ def _end_sentences(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return found
 
 
-
 class _Lines:
     """The lines of a slice of texts: where they start, how many words they have, their hashes."""
 
@@ -110,6 +113,34 @@ class _Lines:
         first, end = self.first_word[low], self.first_word[high]
         return texthash.mix((self._sums[end] - self._sums[first]) * self._down[first])
 
+    def fingerprints(self, noise_words: int, sure_words: int) -> tuple[np.ndarray, np.ndarray]:
+        """First lines of the chosen runs, in order, and the lines after them."""
+        count = len(self.starts)
+        text_end = np.repeat(self.firsts[1:], np.diff(self.firsts))
+        enough = np.searchsorted(self.first_word, self.first_word[:-1] + noise_words)
+        begins = np.flatnonzero(enough <= text_end)
+        if not len(begins):
+            return begins, begins
+        run_end = enough[begins]
+        stretch_end = np.minimum(np.searchsorted(self.first_word, self.first_word[:-1] + sure_words), text_end)[begins]
+        # Runs from this one to the last that ends within the stretch: ends grow with the starts.
+        size = np.searchsorted(run_end, stretch_end, "right") - np.arange(len(begins))
+        low_bits = np.uint64((1 << max(20, count.bit_length())) - 1)
+        # The smallest hash wins, the rightmost of equal ones: its place is in the low bits.
+        best = (self.run_hashes(begins, run_end) & ~low_bits) | (low_bits - np.arange(len(begins), dtype=np.uint64))
+        chosen = np.zeros(len(begins), np.uint64)
+        span = 1
+        while True:
+            here = np.flatnonzero((size >= span) & (size < 2 * span))
+            chosen[here] = np.minimum(best[here], best[here + size[here] - span])
+            if (size < 2 * span).all():
+                break
+            best = np.concatenate([np.minimum(best[:-span], best[span:]), best[-span:]])
+            span *= 2
+        alone = np.flatnonzero(run_end == begins + 1)
+        picked = np.union1d(low_bits - (chosen & low_bits), alone).astype(np.int64)
+        return begins[picked], run_end[picked]
+
     def runs(self, noise_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The shortest runs with enough words, from each line on and up to each line's end, in order.
 
@@ -131,19 +162,28 @@ class _Lines:
         return low, high, hashes, again
 
 
-def _marked(noise_words: int):
-    """Per text: its word count, whether it repeats itself, the hashes of its lines, and its runs with their first lines."""
+def _marked(noise_words: int, sure_words: int):
+    """Per text: its word count, whether it repeats itself, the hashes of its lines, and its fingerprints.
+
+    Each fingerprint comes with its first line's number and with short hashes of the lines around it.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, data, offsets in texthash.text_slices(batch.column(2)):
                 lines = _Lines(data, offsets)
-                at, _, hashes, again = lines.runs(noise_words)
+                at, _, _, again = lines.runs(noise_words)
                 looped = np.diff(np.searchsorted(at[again], lines.firsts)) > 0
-                at, hashes = at[~again], hashes[~again]
-                cuts = np.searchsorted(at, lines.firsts)
-                local = at - np.repeat(lines.firsts[:-1], np.diff(cuts))
-                cuts = pa.array(cuts.astype(np.int32))
+                low, high = lines.fingerprints(noise_words, sure_words)
+                text = np.searchsorted(lines.firsts, low, "right") - 1
+                short = np.append(lines.hashes >> np.uint64(33), np.uint64(0)).astype(np.int32)
+                cuts = pa.array(np.searchsorted(low, lines.firsts).astype(np.int32))
+                marks = [
+                    pa.array(lines.run_hashes(low, high).view(np.int64)),
+                    pa.array((low - lines.firsts[text]).astype(np.int32)),
+                    pa.array(short[low - 1], mask=low == lines.firsts[text]),
+                    pa.array(short[high], mask=high == lines.firsts[text + 1]),
+                ]
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(first, end - first),
@@ -151,10 +191,9 @@ def _marked(noise_words: int):
                         pa.array(np.diff(lines.first_word[lines.firsts])),
                         pa.array(looped),
                         pa.ListArray.from_arrays(pa.array(lines.firsts.astype(np.int32)), pa.array(lines.hashes.view(np.int64))),
-                        pa.ListArray.from_arrays(cuts, pa.array(hashes.view(np.int64))),
-                        pa.ListArray.from_arrays(cuts, pa.array(local.astype(np.int32))),
+                        *[pa.ListArray.from_arrays(cuts, column) for column in marks],
                     ],
-                    ["id", "version", "n_words", "looped", "lines", "mark", "at"],
+                    ["id", "version", "n_words", "looped", "lines", "mark", "at", "before", "after"],
                 )
 
     return run
@@ -212,11 +251,13 @@ def drop_repeated_lines(
     id_column: str = "doc_id",
     text_column: str = "text",
     noise_words: int = 20,
+    sure_words: int = 30,
 ) -> DataFrame:
     """Delete runs of lines that already stand in a text with a smaller id, or earlier in the same text.
 
-    Runs of ``noise_words`` words or more are always found, shorter ones never. Words are compared as
-    written; white space does not matter. A character of a script without spaces is a word. Returns all columns of ``docs`` with the shorter text, and
+    Of a repeated run, no stretch of ``sure_words`` words is left, and no single line of ``noise_words``
+    words. Runs under ``noise_words`` words stay, those between go often. Words are compared as written; white space does not matter. A character
+    of a script without spaces is a word. Returns all columns of ``docs`` with the shorter text, and
 
     * ``removed_words``: how many words were deleted,
     * ``copied_share``: the largest share of this text and one earlier text that both have in
@@ -230,23 +271,40 @@ def drop_repeated_lines(
     key, body = F.col(id_column).alias("id"), F.col(text_column).alias("text")
     version = F.xxhash64(F.col(text_column)).alias("version")
     id_type = docs.schema[id_column].dataType.simpleString()
-    marked = (
-        docs.select(key, version, body)
-        .mapInArrow(
-            _marked(noise_words),
-            f"id {id_type}, version long, n_words long, looped boolean, lines array<long>, mark array<long>, at array<int>",
+    with shuffles_released(docs.sparkSession):
+        marked = (
+            docs.select(key, version, body)
+            .mapInArrow(
+                _marked(noise_words, sure_words),
+                f"id {id_type}, version long, n_words long, looped boolean, lines array<long>, mark array<long>, at array<int>, before array<int>, after array<int>",
+            )
+            .where("id IS NOT NULL")
+            .checkpoint()
         )
-        .where("id IS NOT NULL")
-        .checkpoint()
+        elsewhere = _sources(marked)
+    within = marked.where("looped").select("id", "version", F.lit(None).cast(elsewhere.schema["repeat"].dataType).alias("repeat"))
+    repeats = elsewhere.union(within).groupBy("id", "version").agg(F.collect_list("repeat").alias("repeats"))
+    rest = F.struct(*[F.col(c) for c in names if c != text_column] or [F.lit(0).alias("none")]).alias("rest")
+    joined = docs.select(key, version, rest, body).join(repeats, ["id", "version"], "left").select("rest", "text", "repeats")
+    schema = joined.drop("repeats").schema.add("removed_words", "long").add("copied_share", "double")
+    return joined.mapInArrow(lambda batches: _delete(batches, noise_words), schema).select(
+        *[F.col("text").alias(c) if c == text_column else F.col("rest").getField(c).alias(c) for c in names], "removed_words", "copied_share"
     )
-    marks = marked.select("id", "version", F.size("lines").alias("n_lines"), F.inline(F.arrays_zip("mark", "at")))
-    # Most runs stand in one place only; they are sorted out by their hashes before places are compared.
+
+
+def _sources(marked: DataFrame) -> DataFrame:
+    """What each text is to be compared with: chunks of the lines of earlier texts that share a fingerprint."""
+    marks = marked.select("id", "version", F.size("lines").alias("n_lines"), F.inline(F.arrays_zip("mark", "at", "before", "after")))
+    # Most fingerprints stand in one place only; they are sorted out by their hashes before places are compared.
     repeated = marks.groupBy("mark").count().where("count > 1").select("mark")
-    marks = marks.join(repeated, "mark").checkpoint()
-    firsts = marks.groupBy("mark").agg(F.min(F.struct("id", "version", "at")).alias("first"))
+    side = lambda number, line: F.struct(F.lit(number).alias("side"), line.alias("line"))
+    sides = F.array(side(0, F.lit(0)), side(1, F.col("before")), side(2, F.col("after")))
+    places = marks.join(repeated, "mark").select("id", "version", "n_lines", "at", "mark", F.inline(sides)).where("line IS NOT NULL").checkpoint()
+    # Stored first, so that Spark can split a fingerprint that very many texts share over several tasks.
+    firsts = places.groupBy("mark", "side", "line").agg(F.min(F.struct("id", "version", "at")).alias("first"), F.count("*").alias("n")).where("n > 1").checkpoint()
     # Places are taken in chunks, so that what is sent of a source stays small however long the texts.
     later = (
-        marks.join(firsts, "mark")
+        places.join(firsts, ["mark", "side", "line"])
         .where(F.struct("id", "version") != F.struct("first.id", "first.version"))
         .groupBy(
             "id", "version", "n_lines",
@@ -254,25 +312,20 @@ def drop_repeated_lines(
             (F.col("at") - F.col("first.at")).alias("shift"), F.floor(F.col("at") / _CHUNK).cast("int").alias("chunk"),
         )
         .agg(F.collect_set("at").alias("places"))
+        .checkpoint()
     )
+    source = ["from_id", "from_version"]
+    texts = marked.select(F.col("id").alias("from_id"), F.col("version").alias("from_version"), "n_words", "lines")
+    sources = texts.join(later.select(source).distinct(), source, "left_semi").dropDuplicates(source).checkpoint()
     low = F.greatest(F.lit(0), F.col("shift"), (F.col("chunk") - 1) * _CHUNK)
     high = F.least("n_lines", (F.col("chunk") + 2) * _CHUNK)
-    sources = marked.select(F.col("id").alias("from_id"), F.col("version").alias("from_version"), "n_words", "lines").dropDuplicates(["from_id", "from_version"])
-    repeat = F.struct(F.xxhash64("from_id", "from_version").alias("text"), "n_words", "low", "places", "source").alias("repeat")
-    elsewhere = (
-        later.join(sources, ["from_id", "from_version"])
+    repeat = F.struct(F.xxhash64(*source).alias("text"), "n_words", "low", "places", "source").alias("repeat")
+    return (
+        later.join(sources, source)
         .withColumn("low", low)
         .withColumn("source", F.slice("lines", F.col("low") - F.col("shift") + 1, high - F.col("low")))
         .select("id", "version", repeat)
     )
-    within = marked.where("looped").select("id", "version", F.lit(None).cast(elsewhere.schema["repeat"].dataType).alias("repeat"))
-    repeats = elsewhere.union(within).groupBy("id", "version").agg(F.collect_list("repeat").alias("repeats"))
-    rest = F.struct(*[F.col(c) for c in names if c != text_column] or [F.lit(0).alias("none")]).alias("rest")
-    joined = docs.select(key, version, rest, body).join(repeats, ["id", "version"], "left").select("rest", "text", "repeats")
-    schema = joined.drop("repeats").schema.add("removed_words", "long").add("copied_share", "double")
-    return joined.mapInArrow(lambda batches: _delete(batches, noise_words), schema).select(
-        *[F.col("text").alias(c) if c == text_column else F.col("rest").getField(c).alias(c) for c in names], "removed_words", "copied_share"
-    )
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
