@@ -87,6 +87,14 @@ def _end_sentences(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return found
 
 
+def _again(text: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes stand earlier in the same text."""
+    order = np.lexsort((hashes, text))
+    again = np.zeros(len(hashes), bool)
+    again[order[1:]] = (hashes[order[1:]] == hashes[order[:-1]]) & (text[order[1:]] == text[order[:-1]])
+    return again
+
+
 class _Lines:
     """The lines of a slice of texts: where they start, how many words they have, their hashes."""
 
@@ -156,10 +164,7 @@ class _Lines:
         low, high = both // (count + 1), both % (count + 1)
         hashes = self.run_hashes(low, high)
         text = np.searchsorted(self.firsts, low, "right")
-        order = np.lexsort((hashes, text))
-        again = np.zeros(len(low), bool)
-        again[order[1:]] = (hashes[order[1:]] == hashes[order[:-1]]) & (text[order[1:]] == text[order[:-1]])
-        return low, high, hashes, again
+        return low, high, hashes, _again(text, hashes)
 
 
 def _marked(noise_words: int, sure_words: int):
@@ -175,11 +180,13 @@ def _marked(noise_words: int, sure_words: int):
                 at, _, _, again = lines.runs(noise_words)
                 looped = np.diff(np.searchsorted(at[again], lines.firsts)) > 0
                 low, high = lines.fingerprints(noise_words, sure_words)
-                text = np.searchsorted(lines.firsts, low, "right") - 1
+                text, hashes = np.searchsorted(lines.firsts, low, "right") - 1, lines.run_hashes(low, high)
+                new = ~_again(text, hashes)
+                low, high, text, hashes = low[new], high[new], text[new], hashes[new]
                 short = np.append(lines.hashes >> np.uint64(33), np.uint64(0)).astype(np.int32)
                 cuts = pa.array(np.searchsorted(low, lines.firsts).astype(np.int32))
                 marks = [
-                    pa.array(lines.run_hashes(low, high).view(np.int64)),
+                    pa.array(hashes.view(np.int64)),
                     pa.array((low - lines.firsts[text]).astype(np.int32)),
                     pa.array(short[low - 1], mask=low == lines.firsts[text]),
                     pa.array(short[high], mask=high == lines.firsts[text + 1]),
