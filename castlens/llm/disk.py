@@ -2,23 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+import gc
 
 from pyspark.sql import SparkSession
 
-_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+def free_shuffle_files(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files that no table in use refers to any more.
 
-@contextmanager
-def shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Let Spark delete the shuffle files of each step in this block as soon as the step has ended.
-
-    For steps that end in a checkpoint or a written table, so that nothing reads those files again.
+    Spark does so whenever the driver collects its garbage. In a job of a few large steps that can be
+    long after the files have become useless, so such a job asks for it between its steps.
     """
-    before = spark.conf.get(_CLEANUP, "false")
-    spark.conf.set(_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_CLEANUP, before)
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castlens.llm import texthash
-from castlens.llm.disk import shuffles_released
+from castlens.llm.disk import free_shuffle_files
 from castlens.sources.tables import read_table
 
 #: Lines per chunk of matching places.
@@ -278,17 +278,17 @@ def drop_repeated_lines(
     key, body = F.col(id_column).alias("id"), F.col(text_column).alias("text")
     version = F.xxhash64(F.col(text_column)).alias("version")
     id_type = docs.schema[id_column].dataType.simpleString()
-    with shuffles_released(docs.sparkSession):
-        marked = (
-            docs.select(key, version, body)
-            .mapInArrow(
-                _marked(noise_words, sure_words),
-                f"id {id_type}, version long, n_words long, looped boolean, lines array<long>, mark array<long>, at array<int>, before array<int>, after array<int>",
-            )
-            .where("id IS NOT NULL")
-            .checkpoint()
+    marked = (
+        docs.select(key, version, body)
+        .mapInArrow(
+            _marked(noise_words, sure_words),
+            f"id {id_type}, version long, n_words long, looped boolean, lines array<long>, mark array<long>, at array<int>, before array<int>, after array<int>",
         )
-        elsewhere = _sources(marked)
+        .where("id IS NOT NULL")
+        .checkpoint()
+    )
+    elsewhere = _sources(marked)
+    free_shuffle_files(docs.sparkSession)
     within = marked.where("looped").select("id", "version", F.lit(None).cast(elsewhere.schema["repeat"].dataType).alias("repeat"))
     repeats = elsewhere.union(within).groupBy("id", "version").agg(F.collect_list("repeat").alias("repeats"))
     rest = F.struct(*[F.col(c) for c in names if c != text_column] or [F.lit(0).alias("none")]).alias("rest")
