@@ -42,9 +42,14 @@ def weekday_monday0(c: str | Column) -> Column:
     return F.weekday(_col(c))
 
 
+def _clock_seconds(t: Column) -> Column:
+    """Seconds since the start of 1970 on the timestamp's own clock."""
+    return F.unix_date(t.cast("date")).cast("bigint") * 86_400 + F.hour(t) * 3600 + F.minute(t) * 60 + F.extract(F.lit("SECOND"), t)
+
+
 def seconds_between(start: str | Column, end: str | Column) -> Column:
-    """Fractional seconds from ``start`` to ``end``."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)).cast("double") / 1e6
+    """Fractional seconds from one zone-less timestamp to another, whatever the session's zone."""
+    return (_clock_seconds(_col(end)) - _clock_seconds(_col(start))).cast("double")
 
 
 def round_half_even(c: str | Column, digits: int = 2) -> Column:

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from castlens.operators.ranking import running_counts
+
 SQRT_2PI = math.sqrt(2.0 * math.pi)
 
 
@@ -178,17 +180,9 @@ def violin_stats(long: DataFrame, by: Sequence[str], points: int = 100) -> DataF
 
 
 def ecdf(long: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Share of each group at or below each of its distinct values.
-
-    The running sum is a window over the frequency table, so one task holds
-    one group's distinct values.
-    """
-    by = list(by)
-    freq = frequencies(long, by)
-    run = Window.partitionBy(*by).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    total = Window.partitionBy(*by)
-    out = freq.withColumn("n_le", F.sum("n").over(run)).withColumn("share", F.col("n_le") / F.sum("n").over(total))
-    return out.select(*by, "value", F.col("n_le").cast("bigint").alias("n_le"), "share")
+    """Share of each group at or below each of its distinct values."""
+    summed = running_counts(frequencies(long, by), by, "value")
+    return summed.select(*by, "value", F.col("upto").cast("bigint").alias("n_le"), (F.col("upto") / F.col("total")).alias("share"))
 
 
 def joint_grid(df: DataFrame, x: str, y: str, means: Sequence[str], by: Sequence[str], bins: int = 20) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castlens.operators import scan
+from castlens.operators.ranking import exact_quantiles
 
 
 def interpolate(
@@ -40,10 +41,10 @@ def interpolate(
 def group_median(df: DataFrame, col: str, by: Sequence[str], name: str = "median") -> DataFrame:
     """Exact median of ``col`` per group (mean of the two middle values for an even count).
 
-    ``percentile`` pre-aggregates a map of distinct values per partition, so a
-    hot group costs memory in its distinct values, not its rows.
+    Interpolated values are nearly all distinct, so no task gathers those of a whole group.
     """
-    return df.filter(F.col(col).isNotNull()).groupBy(*by).agg(F.percentile(col, 0.5).alias(name))
+    counts = df.filter(F.col(col).isNotNull()).groupBy(*by, col).agg(F.count(F.lit(1)).alias("__count"))
+    return exact_quantiles(counts, by, col, [0.5], "__count").select(*by, F.get("quantiles", F.lit(0)).alias(name))
 
 
 def fill_group_median(df: DataFrame, col: str, by: Sequence[str], out: str | None = None) -> DataFrame:

@@ -37,15 +37,16 @@ _BLOCK_SENTINEL = -(2**62)
 
 
 def time_blocks(ts: str | Column, slot_seconds: int = 900) -> Blocks:
-    """Day and slot-of-day blocks for an order that starts with a timestamp.
+    """Day and slot-of-day blocks for an order that starts with a zone-less timestamp.
 
-    A null timestamp sorts first, so it maps to the smallest block.
+    They are counted on the timestamp's own clock, so the session's zone and its
+    clock changes do not matter. A null timestamp sorts first, so it maps to the
+    smallest block.
     """
     t = F.col(ts) if isinstance(ts, str) else ts
-    micros = F.unix_micros(t.cast("timestamp"))
-    day = F.coalesce(F.floor(micros / 86_400_000_000), F.lit(_BLOCK_SENTINEL))
-    slot = F.coalesce(F.floor(micros / (slot_seconds * 1_000_000)), F.lit(_BLOCK_SENTINEL))
-    return Blocks.of(day, slot)
+    day = F.unix_date(t.cast("date"))
+    slot = F.floor((F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)) / slot_seconds)
+    return Blocks.of(*[F.coalesce(b.cast("bigint"), F.lit(_BLOCK_SENTINEL)) for b in (day, slot)])
 
 
 def key_blocks(key: str | Column, coarse: int = 1 << 20, fine: int = 1 << 10) -> Blocks:

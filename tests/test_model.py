@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from castlens import schema as S
 from castlens.operators import features, imputation
 from castlens.plans import model as M
+from castlens.sources.tables import shots
 
 
 @pytest.fixture(scope="module")
@@ -98,6 +99,9 @@ def test_population_sigma(spark):
     assert math.isclose(z[0], -1.5 / 1.118033988749895, rel_tol=1e-12)
 
 
-def test_oob_accuracy_is_a_share(spark, small_dir):
+def test_oob_accuracy_beats_the_most_frequent_class(spark, small_dir):
     r = M.oob_accuracy(spark, small_dir).collect()[0]
-    assert r["trees"] == 25 and r["n_judged"] > 0 and 0.0 <= r["oob_accuracy"] <= 1.0
+    labels = shots(spark, small_dir).where(F.col(S.LABEL).isNotNull()).groupBy(S.LABEL).count().collect()
+    most_frequent = max(row["count"] for row in labels) / sum(row["count"] for row in labels)
+    assert r["trees"] == 100 and r["n_judged"] > 0
+    assert most_frequent <= r["oob_accuracy"] <= 1.0

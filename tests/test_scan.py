@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from castlens.operators import imputation, scan
+from castlens.operators import imputation, scan, sequences
 
 
 def _frame(seed: int, n: int = 300):
@@ -96,3 +96,18 @@ def test_time_blocks_follow_time_order(spark):
     ).withColumn("ts", F.to_timestamp("t").cast("timestamp_ntz"))
     got = scan.previous_row(df, [], ["ts", "id"], ["id"], scan.time_blocks("ts", 60)).orderBy("id").collect()
     assert [r["prev_id"] for r in got] == [3, 1, None]
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Seoul"])
+def test_restarts_do_not_depend_on_the_session_zone(spark, zone):
+    # In New York, clocks go from 02:00 to 03:00 on this night.
+    shots = [(1, "2031-03-09 01:40:00", "가동"), (2, "2031-03-09 02:50:00", "정지"), (3, "2031-03-09 03:05:00", "가동"), (4, "2031-03-09 03:20:30", "가동")]
+    rows = spark.createDataFrame([(i, 1, at, state, 0.0) for i, at, state in shots], "id long, mold_code int, registration_time string, working string, passorfail double")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        events = sequences.restart_events(rows)
+        assert [tuple(r) for r in events.orderBy("id").select("id", "prev_id", "is_restart").collect()] == [(1, None, False), (2, 1, False), (3, 2, True), (4, 3, False)]
+        assert [r.downtime_sec for r in sequences.downtime_events(events).collect()] == [900.0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
