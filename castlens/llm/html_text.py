@@ -42,6 +42,12 @@ BOILERPLATE_NAMES = re.compile(
     r"($|[\s_-])",
     re.I,
 )
+#: Class names that only tell how the page is laid out, such as "no-sidebar".
+LAYOUT_NAMES = re.compile(r"(?<![\w-])(no|has|with|without|hide|show)[_-][\w-]+", re.I)
+#: Elements that hold the text itself, whatever their class names say.
+UNNAMED = {"html", "body", "main", "article"}
+#: An element with a larger share of the page's text is no menu or sidebar, whatever its name.
+LARGEST_PART = 0.9
 #: An opening of these closes an open element of the same group.
 SIBLINGS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 #: Elements that closing siblings never reaches beyond.
@@ -71,6 +77,8 @@ class _Page:
     linked: int = 0
     links: int = 0
     elements: int = 0
+    #: Elements that count as boilerplate by their class name, id or role only.
+    named: set[int] = field(default_factory=set)
 
     def text(self, text: str) -> None:
         if text:
@@ -141,15 +149,30 @@ def page_blocks(html: str) -> list[Block]:
             while page.open[-1][0] in SIBLINGS.get(name, ()) and page.open[-1][0] not in WALLS:
                 page.open.pop()
             attributes = [(m[1].lower(), m[2] or m[3] or m[4] or "") for m in _ATTRIBUTE.finditer(match[3])] if match[3] else []
-            against = name in BOILERPLATE or any(k == "hidden" or (k == "aria-hidden" and v == "true") or BOILERPLATE_NAMES.search(v) for k, v in attributes)
+            against = name in BOILERPLATE or any(k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attributes)
             page.elements += 1
+            if not against and name not in UNNAMED and any(BOILERPLATE_NAMES.search(LAYOUT_NAMES.sub("", v)) for _, v in attributes):
+                against = True
+                page.named.add(page.elements)
             _, _, content, boilerplate = page.open[-1]
             page.open.append((name, page.elements, content + (name in CONTENT), boilerplate + against))
     page.text(html[at:])
     page.end_block()
+    _forget_names_of_large_parts(page)
     return page.blocks
 
 
+def _forget_names_of_large_parts(page: _Page) -> None:
+    """Don't count the name of an element that holds nearly all text of the page."""
+    sizes = dict.fromkeys(page.named, 0)
+    for block in page.blocks:
+        for element in page.named.intersection(block.path):
+            sizes[element] += len(block.text)
+    large = {element for element, size in sizes.items() if size > LARGEST_PART * sum(len(block.text) for block in page.blocks)}
+    for block in page.blocks if large else []:
+        block.marks = block.marks[0], block.marks[1] - len(large.intersection(block.path))
+
+
 def block_costs(block: Block) -> tuple[float, float]:
     """(cost of calling the block content, cost of calling it boilerplate)."""
     words = block.text.count(" ") + 1

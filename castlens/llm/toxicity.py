@@ -24,8 +24,8 @@ from castlens.sources.tables import read_table
 
 #: Labelled texts that the lexicon and the weights are learned from, at most.
 SAMPLE_TEXTS = 20_000
-#: Terms in the lexicon, at most; the ones in most toxic texts come first.
-LEXICON_TERMS = 500
+#: Toxic texts that a term needs for each clean one; its learned weight tells how much it counts.
+CLEAN_SHARE = 10
 #: Bytes that a term needs before a misspelling of it counts.
 FUZZY_BYTES = 5
 #: Words on either side of a hit that can quote it or hold a second hit.
@@ -35,7 +35,9 @@ CONTEXT_WORDS = 6
 SURE_ODDS = 3.0
 
 _LETTERS = texthash.byte_table([(0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF)])
-_QUOTES = ['"', "“", "”", "„", "«", "»", "‘"]
+#: Marks before and after quoted words.
+_QUOTES = {('"', '"'), ("“", "”"), ("„", "“"), ("„", "”"), ("”", "”"), ("«", "»"), ("»", "«"), ("‘", "’"), ("‚", "‘"), ("「", "」"), ("『", "』")}
+_MARKS = {mark for pair in _QUOTES for mark in pair}
 _PREFIX_CHARS = range(3, 11)
 
 
@@ -43,6 +45,17 @@ def _folded(data: np.ndarray) -> np.ndarray:
     return np.where((data >= 0x41) & (data <= 0x5A), data + 32, data).astype(np.uint8)
 
 
+def _spaced(data: np.ndarray) -> np.ndarray:
+    """The text with spaces for signs beyond ASCII: U+0080-00BF, U+2000-207F and U+3000-303F."""
+    data = data.copy()
+    following = np.append(data[1:], 0).astype(np.uint8)
+    for lead, second, size in ((0xC2, None, 2), (0xE2, (0x80, 0x81), 3), (0xE3, (0x80,), 3)):
+        at = np.flatnonzero((data == lead) & (True if second is None else np.isin(following, second)))
+        for i in range(size):
+            data[at + i] = 32
+    return data
+
+
 @dataclass
 class TermTable:
     """States that read a word byte by byte: the trie of terms crossed with one allowed edit."""
@@ -134,15 +147,22 @@ class TermTable:
 
 def _found(table: TermTable, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Text and word number of each hit; its kind: three per term, for exact, misspelled and quoted."""
-    starts, ends, firsts = texthash.word_spans(data, offsets, ~_LETTERS)
-    words, terms, misspelled = table.find(_folded(data), starts, ends)
+    spaced = _spaced(data)
+    starts, ends, firsts = texthash.word_spans(spaced, offsets, ~_LETTERS)
+    words, terms, misspelled = table.find(_folded(spaced), starts, ends)
     text = np.searchsorted(firsts, words, "right") - 1
+    # Straight marks open and close alike, so their number since the last line break tells.
+    straight, breaks = np.flatnonzero(data == ord('"')), np.union1d(np.flatnonzero(data == 10), offsets)
+    line = breaks[np.searchsorted(breaks, starts[words], "right") - 1]
+    odd = (np.searchsorted(straight, starts[words]) - np.searchsorted(straight, line)) % 2 == 1
     quoted = np.zeros(len(words), bool)
     for i, word in enumerate(words.tolist()):
         low, high = max(word - CONTEXT_WORDS, firsts[text[i]]), min(word + CONTEXT_WORDS, firsts[text[i] + 1] - 1)
-        before = data[starts[low] : starts[word]].tobytes().decode(errors="ignore")
-        after = data[ends[word] : ends[high]].tobytes().decode(errors="ignore")
-        quoted[i] = any(q in before for q in _QUOTES) and any(q in after for q in _QUOTES)
+        begin = ends[low - 1] if low > firsts[text[i]] else offsets[text[i]]
+        end = starts[high + 1] if high + 1 < firsts[text[i] + 1] else offsets[text[i] + 1]
+        before = [c for c in data[begin : starts[word]].tobytes().decode(errors="ignore") if c in _MARKS]
+        after = [c for c in data[ends[word] : end].tobytes().decode(errors="ignore") if c in _MARKS]
+        quoted[i] = bool(before and after) and (before[-1], after[0]) in _QUOTES and (before[-1] != '"' or odd[i])
     return text, words - firsts[text], terms, np.where(quoted, 2, misspelled.astype(int))
 
 
@@ -151,7 +171,7 @@ def _count_beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     counts: dict[str, list[int]] = defaultdict(lambda: [0, 0])
     for batch in batches:
         for text, toxic in zip(batch.column(0), batch.column(1).to_pylist()):
-            data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
+            data = _spaced(np.frombuffer((text.as_py() or "").encode(), np.uint8))
             words = set(np.where(_LETTERS[data], _folded(data), 32).astype(np.uint8).tobytes().decode().split(" "))
             for term in {w[:n] for w in words for n in _PREFIX_CHARS if n <= len(w)} | {w + "$" for w in words if len(w) > 2}:
                 counts[term][toxic] += 1
@@ -176,7 +196,7 @@ def choose_terms(counts: dict[str, int]) -> list[str]:
         while same := [c for c in children[term] if counts[c] == counts[term]]:
             term = same[0]
         chosen.append(term)
-    return sorted(chosen, key=lambda t: (-counts[t], t))[:LEXICON_TERMS]
+    return sorted(chosen, key=lambda t: (-counts[t], t))
 
 
 @dataclass
@@ -218,7 +238,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     # So many toxic texts and no clean one are unlikely by chance for any of some million beginnings.
     least = max(3, int(np.ceil(np.log(1e8) / np.log((clean + toxic) / toxic))))
     counted = texts.mapInArrow(_count_beginnings, "term string, clean long, toxic long").groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    table = TermTable(choose_terms({r.term: r.toxic for r in counted.where((F.col("toxic") >= least) & (F.col("clean") * 50 <= F.col("toxic"))).toLocalIterator()}))
+    table = TermTable(choose_terms({r.term: r.toxic for r in counted.where((F.col("toxic") >= least) & (F.col("clean") * CLEAN_SHARE <= F.col("toxic"))).toLocalIterator()}))
 
     def count_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hits = np.zeros((3, len(table.terms) * 3), np.int64)

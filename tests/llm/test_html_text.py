@@ -73,3 +73,13 @@ def test_unclosed_hidden_elements_do_not_hide_the_text_after_them():
             assert [b.text for b in blocks] == ["One.", "Two.", "Three."]
     nested = "<p>One.</p><object>a<object>b</object>c</object><svg><svg/>d</svg><p>Two.</p><script>var a = '<p>no</p>'"
     assert [b.text for b in page_blocks(nested)] == ["One.", "Two."]
+
+
+def test_names_of_the_whole_page_do_not_hide_its_text():
+    page = "<html class='has-header'><body class='{}'>{}<nav>Home</nav>{}<p>{}</p><p>{}</p>{}<div class='sidebar'>Old posts</div></body></html>"
+    for name in ("single-post no-sidebar", "has-sidebar", "with-nav", "comments-open", "page"):
+        assert main_text(page.format(name, "", "", STORY, STORY, "")) == f"{STORY}\n{STORY}"
+    for name in ("content header-fixed", "widget"):
+        assert main_text(page.format("", f"<div class='{name}'>", "", STORY, STORY, "</div>")) == f"{STORY}\n{STORY}"
+    comments = f"<section class='comments'><p>{STORY}</p></section>"
+    assert main_text(page.format("", "", "", STORY, STORY, comments)) == f"{STORY}\n{STORY}"

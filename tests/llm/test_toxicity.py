@@ -7,7 +7,7 @@ import random
 import numpy as np
 
 from castlens.llm import texthash
-from castlens.llm.toxicity import FUZZY_BYTES, TermTable, choose_terms, document_toxicity, fit_toxicity, score_toxicity
+from castlens.llm.toxicity import FUZZY_BYTES, TermTable, _found, choose_terms, document_toxicity, fit_toxicity, score_toxicity
 from tests.llm.rows import sentence
 
 
@@ -70,3 +70,16 @@ def test_learned_scores(spark):
 def test_held_out_documents(spark, mid_dir):
     out = document_toxicity(spark, mid_dir).join(spark.read.parquet(f"{mid_dir}/labels.parquet"), "doc_id").where("held_out").toPandas()
     assert (out.predicted == out.toxic).mean() > 0.9
+
+
+def test_signs_beyond_ascii_end_words_and_quotes_are_paired():
+    table = TermTable(["grumbold"])
+    cases = {
+        "“grumbold” is a word": 2, "so „grumbold“ it is": 2, "il dit «\u00a0grumbold\u00a0»": 2, "grumbold—you": 0, "grumbold… no": 0, "‘grumbold’ is": 2, "。grumbold。": 0,
+        '"Hi" said he, you grumbold, and "bye" too': 0, 'he wrote "you grumbold" to her': 2, 'one "\nyou grumbold and "more': 0, "“Hi”, you grumbold, “bye”": 0,
+    }
+    data = [text.encode() for text in cases]
+    offsets = np.concatenate([[0], np.cumsum([len(x) for x in data])])
+    text, _, _, kinds = _found(table, np.frombuffer(b"".join(data), np.uint8), offsets)
+    assert text.tolist() == list(range(len(cases)))
+    assert dict(zip(cases, kinds.tolist())) == cases
