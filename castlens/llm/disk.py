@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gc
+import time
 
 from pyspark.sql import SparkSession
 
@@ -14,4 +15,7 @@ def free_shuffle_files(spark: SparkSession) -> None:
     long after the files have become useless, so such a job asks for it between its steps.
     """
     gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    # The first collection lets go of tables, the second of the shuffles that only they referred to.
+    for _ in range(2):
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(0.5)
