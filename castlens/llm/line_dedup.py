@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castlens.llm import texthash
-from castlens.llm.disk import free_shuffle_files
+from castlens.llm.disk import free_shuffle_files, stored
 from castlens.sources.tables import read_table
 
 #: Lines per chunk of matching places.
@@ -278,14 +278,13 @@ def drop_repeated_lines(
     key, body = F.col(id_column).alias("id"), F.col(text_column).alias("text")
     version = F.xxhash64(F.col(text_column)).alias("version")
     id_type = docs.schema[id_column].dataType.simpleString()
-    marked = (
+    marked = stored(
         docs.select(key, version, body)
         .mapInArrow(
             _marked(noise_words, sure_words),
             f"id {id_type}, version long, n_words long, looped boolean, lines array<long>, mark array<long>, at array<int>, before array<int>, after array<int>",
         )
         .where("id IS NOT NULL")
-        .checkpoint()
     )
     elsewhere = _sources(marked)
     free_shuffle_files(docs.sparkSession)
@@ -306,7 +305,7 @@ def _sources(marked: DataFrame) -> DataFrame:
     repeated = marks.groupBy("mark").count().where("count > 1").select("mark")
     side = lambda number, line: F.struct(F.lit(number).alias("side"), line.alias("line"))
     sides = F.array(side(0, F.lit(0)), side(1, F.col("before")), side(2, F.col("after")))
-    places = marks.join(repeated, "mark").select("id", "version", "n_lines", "at", "mark", F.inline(sides)).where("line IS NOT NULL").checkpoint()
+    places = stored(marks.join(repeated, "mark").select("id", "version", "n_lines", "at", "mark", F.inline(sides)).where("line IS NOT NULL"))
     # Stored first, so that Spark can split a fingerprint that very many texts share over several tasks.
     firsts = places.groupBy("mark", "side", "line").agg(F.min(F.struct("id", "version", "at")).alias("first"), F.count("*").alias("n")).where("n > 1").checkpoint()
     # Places are taken in chunks, so that what is sent of a source stays small however long the texts.
