@@ -297,6 +297,11 @@ PREPARED_COLUMNS = [
 ] + ["molten_temp_filled"]
 
 
+def kept_shots(df: DataFrame) -> DataFrame:
+    """Shots that training may use: neither mostly empty nor trial shots."""
+    return cleaning.exclude_value(cleaning.drop_sparse_rows(df, 16, S.SHOT_COLUMNS), S.TRIAL, S.TRIAL_MARK)
+
+
 def prepared_shots(df: DataFrame) -> DataFrame:
     """The cleaned training table from unique shots.
 
@@ -308,8 +313,7 @@ def prepared_shots(df: DataFrame) -> DataFrame:
     scan branch would rebuild the full-width table. The filled value is
     joined back on the unique id, so the wide rows are shuffled once.
     """
-    kept = cleaning.drop_sparse_rows(df, 16, S.SHOT_COLUMNS)
-    kept = cleaning.exclude_value(kept, S.TRIAL, S.TRIAL_MARK)
+    kept = kept_shots(df)
     narrow = kept.select(S.KEY, S.MOLD, "molten_temp").checkpoint(eager=True)
     filled = imputation.fill_gaps(narrow, "molten_temp", [S.MOLD], [S.KEY], _id_blocks(), "molten_temp_filled")
     filled = filled.select(F.col(S.KEY).alias("__key"), "molten_temp_filled")
