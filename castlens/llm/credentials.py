@@ -8,6 +8,8 @@ shuffled. Everything is built from SQL functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,8 @@ KINDS = BASE_KINDS + ISSUED_KINDS
 MOST_REPOSITORIES = 10
 #: Distinct characters that a random value has at least.
 LEAST_CHARACTERS = 6
+#: Matches whose lengths are summed at once to find the places of later ones.
+_CHUNK = 256
 
 
 def _key_body(value: Column) -> Column:
@@ -38,6 +42,23 @@ def _key_body(value: Column) -> Column:
     return F.array_join(F.regexp_extract_all(F.regexp_replace(value, r"\\+[nr]", " "), F.lit("[A-Za-z0-9+/=]{16,}"), F.lit(0)), "")
 
 
+def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often the body uses it."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def _total(sizes: Column, first: Column, n: Column) -> Column:
+    return F.aggregate(F.slice(sizes, first + 1, n), F.lit(0), lambda a, b: a + b)
+
+
+def _running(sizes: Column, body: Callable[[Callable[[Column], Column]], Column]) -> Column:
+    """``body`` with a function that gives the sum of the first i sizes, from the sums of whole chunks."""
+    chunks = F.sequence(F.lit(0), F.floor(F.size(sizes) / _CHUNK).cast("int"))
+    upto = lambda sums: lambda i: F.get(sums, F.floor(i / _CHUNK).cast("int")) + _total(sizes, i - i % _CHUNK, i % _CHUNK)
+    totals = F.transform(chunks, lambda k: _total(sizes, k * _CHUNK, F.lit(_CHUNK)))
+    return _bound(totals, lambda t: _bound(F.transform(chunks, lambda k: _total(t, F.lit(0), k)), lambda sums: body(upto(sums))))
+
+
 def _matches(text: Column, rank: int) -> Column:
     """All matches of one kind: start, rank, end, and a hash of the value, in characters from 0.
 
@@ -48,17 +69,21 @@ def _matches(text: Column, rank: int) -> Column:
     whole = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.length)
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
     values = F.transform(values, _key_body) if kind == "private" else values
-    total = lambda sizes, n: F.aggregate(F.slice(sizes, F.lit(1), n), F.lit(0), lambda a, b: a + b)
 
-    def match(value: Column, i: Column) -> Column:
-        start = total(between, i + 1) + total(whole, i)
+    def match(parts: Column, before: Column, value: Column, i: Column) -> Column:
+        start = before + F.get(parts["between"], i)
         varied = F.size(F.array_distinct(F.split(value, ""))) >= LEAST_CHARACTERS
         return F.struct(
-            start.alias("start"), F.lit(rank).alias("rank"), (start + F.element_at(whole, i + 1)).alias("end"),
+            start.alias("start"), F.lit(rank).alias("rank"), (start + F.get(parts["whole"], i)).alias("end"),
             F.length(value).alias("size"), F.xxhash64(value).alias("value"), varied.alias("varied"),
         )
 
-    return F.filter(F.transform(values, match), lambda m: m["size"] >= least)
+    def placed(parts: Column) -> Column:
+        steps = F.zip_with(parts["between"], parts["whole"], lambda a, b: a + F.coalesce(b, F.lit(0)))
+        return _bound(steps, lambda sizes: _running(sizes, lambda upto: F.transform(parts["values"], lambda v, i: match(parts, upto(i), v, i))))
+
+    parts = F.struct(between.alias("between"), whole.alias("whole"), values.alias("values"))
+    return F.filter(_bound(parts, placed), lambda m: m["size"] >= least)
 
 
 def spans_text(spans: Column) -> Column:
@@ -95,13 +120,13 @@ def find_credentials(
     by_owner = by_place.groupBy("value", "owner").agg(F.count("*").alias("repositories"))
     owned = by_owner.groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
     owned = owned.where((F.col("owners") == 1) & (F.col("repositories") <= MOST_REPOSITORIES))
-    single = (
-        candidates.withColumn("value", F.col("match.value")).join(owned, "value").groupBy("version").agg(F.collect_set("value").alias("single"))
+    # Equal rows have equal matches, which count once.
+    single = candidates.join(owned, F.col("match.value") == owned["value"], "left_semi").groupBy("version").agg(F.collect_set("match").alias("single"))
+    alone = F.coalesce("single", nothing)
+    found = F.concat(F.filter("matches", lambda m: m["rank"] < len(BASE_KINDS)), F.filter(alone, lambda m: m["rank"] >= len(BASE_KINDS)))
+    return scanned.join(single, "version", "left").select(
+        F.col("id").alias(id_column), F.sort_array(found).alias("found"), F.sort_array(F.filter(alone, lambda m: m["varied"])).alias("live")
     )
-    joined = scanned.join(single, "version", "left").withColumn("single", F.coalesce("single", F.array().cast("array<bigint>")))
-    alone = lambda m: F.array_contains("single", m["value"])
-    found = joined.withColumn("found", F.filter("matches", lambda m: (m["rank"] < len(BASE_KINDS)) | alone(m)))
-    return found.select(F.col("id").alias(id_column), "found", F.filter("found", lambda m: alone(m) & m["varied"]).alias("live"))
 
 
 def document_credentials(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -121,13 +121,15 @@ class LicenceAutomaton:
         for text, runs in found.items():
             size = self.sizes[text]
             chains: list[list[int]] = []  # first word, end, end in the licence text, covered words
+            done: list[list[int]] = []
             for start, place, length in sorted(set(runs)):
                 options = [c for c in chains if start - size <= c[1] <= start and c[2] <= place]
                 best = max(options, key=lambda c: c[3], default=[start, start, place, 0])
-                chains = [c for c in chains if c[1] >= start - size or c[3] >= share * size]
+                done += [c for c in chains if c[1] < start - size]
+                chains = [c for c in chains if c[1] >= start - size]
                 chains.append([best[0], start + length, place + length, best[3] + length])
             taken = -1
-            for first, end, _, covered in sorted(chains, key=lambda c: (c[0], -c[3])):
+            for first, end, _, covered in sorted(done + chains, key=lambda c: (c[0], -c[3])):
                 if covered >= share * size and first >= taken:
                     out.append((first, end, self.labels[text], covered / size))
                     taken = end

@@ -58,3 +58,11 @@ def test_stored_documents(spark, small_dir):
     out = document_licences(spark, small_dir).toPandas()
     assert len(out) == spark.read.parquet(f"{small_dir}/documents.parquet").count()
     assert (out.n_base > 0).any() and not (out.labels > "").all()
+
+
+def test_a_text_with_very_many_notices():
+    from castlens.llm.licences import _hashes
+
+    notice = [f"w{i}" for i in range(12)]
+    found = LicenceAutomaton([("x", " ".join(notice))]).spans(_hashes([*notice, "other"] * 50_000), 4, 0.75)
+    assert found == [(13 * i, 13 * i + 12, "x", 1.0) for i in range(50_000)]
