@@ -310,15 +310,17 @@ def prepared_shots(df: DataFrame) -> DataFrame:
     the columns training does not use. The ordered scans run on the three
     columns they need, checkpointed once to the session's checkpoint folder:
     the sparse-row rule reads every column, and without the checkpoint each
-    scan branch would rebuild the full-width table. The filled value is
-    joined back on the unique id, so the wide rows are shuffled once.
+    scan branch would read the full-width table again. Only shots whose
+    temperature was missing are joined with the filled values on the unique
+    id, so the wide rows of all others are never shuffled.
     """
-    kept = kept_shots(df)
+    kept, temp = kept_shots(df), F.col("molten_temp")
     narrow = kept.select(S.KEY, S.MOLD, "molten_temp").checkpoint(eager=True)
     filled = imputation.fill_gaps(narrow, "molten_temp", [S.MOLD], [S.KEY], _id_blocks(), "molten_temp_filled")
-    filled = filled.select(F.col(S.KEY).alias("__key"), "molten_temp_filled")
-    joined = kept.join(filled, kept[S.KEY].eqNullSafe(filled["__key"]), "left")
-    return joined.select(*PREPARED_COLUMNS)
+    filled = filled.where(temp.isNull()).select(F.col(S.KEY).alias("__key"), "molten_temp_filled")
+    gaps = kept.where(temp.isNull()).join(filled, F.col(S.KEY).eqNullSafe(F.col("__key")), "left")
+    known = kept.where(temp.isNotNull()).withColumn("molten_temp_filled", temp)
+    return known.select(*PREPARED_COLUMNS).unionByName(gaps.select(*PREPARED_COLUMNS))
 
 
 def write_prepared_shots(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
