@@ -71,6 +71,10 @@ def test_impute_mean_mode_fills_everything(spark, small_dir):
     assert out.filter(F.col("heating_furnace") == "c").count() > 0
 
 
+def test_imputation_reads_shots_prepared_once(spark, small_dir):
+    assert all("/imputation/" in path for path in M.impute_mean_mode(spark, small_dir).inputFiles())
+
+
 def test_mode_tie_goes_to_smallest(spark):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(["b", "a", "b", "a", "c", None])], "id long, x string")
     out = imputation.fill_mode(df, ["x"]).filter(F.col("id") == 5).collect()[0]
