@@ -19,3 +19,8 @@ def test_one_row_per_repeated_or_missing_key(spark):
     rows = spark.createDataFrame([(k, f"text {k}") for k in keys], "id long, text string")
     found = [(r.id, r.text) for r in unique_rows(rows).collect()]
     assert len(found) == len(set(found)) and set(found) == {(k, f"text {k}") for k in keys}
+
+
+def test_tasks_that_count_keys_grow_in_number_with_the_input(spark):
+    kept = unique_rows(spark.range(0, 300, 1, 30).withColumn("text", F.lit("a")))
+    assert "hashpartitioning(id" in (plan := kept._jdf.queryExecution().toString()) and ", 120), REPARTITION_BY_NUM" in plan
