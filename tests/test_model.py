@@ -109,3 +109,8 @@ def test_oob_accuracy_beats_the_most_frequent_class(spark, small_dir):
     most_frequent = max(row["count"] for row in labels) / sum(row["count"] for row in labels)
     assert r["trees"] == 100 and r["n_judged"] > 0
     assert most_frequent <= r["oob_accuracy"] <= 1.0
+
+
+def test_a_model_trained_now_is_not_read_again(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(M, "train_and_save", lambda *args: ("fitted", None))
+    assert M.load_or_train(spark, str(tmp_path)) == "fitted"
